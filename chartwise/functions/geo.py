@@ -36,7 +36,7 @@ class AlbersParams:
 EPSG_3310 = AlbersParams(lat1=34.0, lat2=40.5, lat0=0.0, lon0=-120.0, false_northing=-4_000_000.0)
 
 
-def _constants(p: AlbersParams) -> tuple[float, float, float, float]:
+def albers_constants(p: AlbersParams) -> tuple[float, float, float, float]:
     """The cone constant n, C, rho0 and eccentricity e of a projection."""
     f = 1.0 / p.inv_f
     e2 = 2 * f - f * f
@@ -64,7 +64,7 @@ def albers_xy(lon: Column, lat: Column, p: AlbersParams = EPSG_3310) -> tuple[Co
 
     Longitude differences from the central meridian are wrapped into (-180, 180].
     """
-    n, c, rho0, e = _constants(p)
+    n, c, rho0, e = albers_constants(p)
     e2 = e * e
     phi = F.radians(lat)
     s = F.sin(phi)
@@ -80,3 +80,18 @@ def albers_xy(lon: Column, lat: Column, p: AlbersParams = EPSG_3310) -> tuple[Co
     x = F.lit(p.false_easting) + rho * F.sin(theta)
     y = F.lit(p.false_northing) + F.lit(rho0) - rho * F.cos(theta)
     return x, y
+
+
+def albers_xy_sql(lon: str, lat: str, p: AlbersParams = EPSG_3310) -> tuple[str, str]:
+    """The same projection as SQL text over columns ``lon`` and ``lat``."""
+    n, c, rho0, e = albers_constants(p)
+    e2 = e * e
+    s = f"sin(radians({lat}))"
+    q = f"({1 - e2!r} * ({s} / (1.0 - {e2!r} * {s} * {s}) - {1 / (2 * e)!r} * ln((1.0 - {e!r} * {s}) / (1.0 + {e!r} * {s}))))"
+    rho = f"({p.a / n!r} * sqrt({c!r} - {n!r} * {q}))"
+    d = f"({lon} - {p.lon0!r})"
+    wrapped = f"(180.0 - ((((180.0 - {d}) % 360.0) + 360.0) % 360.0))"
+    theta = f"({n!r} * radians({wrapped}))"
+    x = f"({p.false_easting!r} + {rho} * sin({theta}))"
+    y = f"({p.false_northing!r} + {rho0!r} - {rho} * cos({theta}))"
+    return x, y
