@@ -182,14 +182,9 @@ def landing_scan(raw: DataFrame) -> DataFrame:
     )
 
 
-def compact_tracks(landed: DataFrame) -> DataFrame:
-    """Landed track files to the typed tracks table, one row per track id.
-
-    Identical files count once; when files of one id differ, the one with the
-    highest popularity is taken whole (ties broken by the other fields so the
-    result never depends on file order).
-    """
-    renamed = landed.select(
+def typed_tracks(landed: DataFrame) -> DataFrame:
+    """Landed track rows renamed to the tracks table's columns."""
+    return landed.select(
         F.col("item_id").alias("track_id"),
         F.col("track_artist_id").alias("artist_id"),
         "album_name",
@@ -199,19 +194,24 @@ def compact_tracks(landed: DataFrame) -> DataFrame:
         F.col("track_explict").alias("explicit"),
         F.col("track_popularity").alias("popularity"),
         *schemas.AUDIO_FIELDS,
-    )
-    return pick_one_per_key(renamed, "track_id", ("popularity", True)).select(
-        *schemas.TRACK_COLUMNS
-    )
+    ).select(*schemas.TRACK_COLUMNS)
 
 
-def compact_artists(landed: DataFrame) -> DataFrame:
-    """Landed artist files to the typed artists table, one row per artist id.
+def compact_tracks(landed: DataFrame) -> DataFrame:
+    """Landed track files to the typed tracks table, one row per track id.
 
-    The stored no-genre marker ``[]`` (and empty text) becomes NULL.
+    Identical files count once; when files of one id differ, the one with the
+    highest popularity is taken whole (ties broken by the other fields so the
+    result never depends on file order).
     """
+    return pick_one_per_key(typed_tracks(landed), "track_id", ("popularity", True)).select(*schemas.TRACK_COLUMNS)
+
+
+def typed_artists(landed: DataFrame) -> DataFrame:
+    """Landed artist rows with the artists table's columns; the no-genre marker
+    ``[]`` (and empty text) becomes NULL."""
     genre = F.col("genre")
-    typed = landed.select(
+    return landed.select(
         F.col("id").alias("artist_id"),
         "name",
         F.when(genre.isNull() | (genre == "[]") | (genre == ""), F.lit(None).cast("string"))
@@ -221,7 +221,11 @@ def compact_artists(landed: DataFrame) -> DataFrame:
         F.col("popularity").alias("artist_popularity"),
         "followers",
     )
-    return pick_one_per_key(typed, "artist_id", ("artist_popularity", True)).select(
+
+
+def compact_artists(landed: DataFrame) -> DataFrame:
+    """Landed artist files to the typed artists table, one row per artist id."""
+    return pick_one_per_key(typed_artists(landed), "artist_id", ("artist_popularity", True)).select(
         *schemas.ARTIST_COLUMNS
     )
 

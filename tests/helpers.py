@@ -10,6 +10,8 @@ import os
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import types as T
 
 
 def duck_views(root: str) -> duckdb.DuckDBPyConnection:
@@ -107,3 +109,28 @@ def assert_same_rows(df, con, sql: str, rel: float = 1e-9, abs_tol: float = 1e-9
     for i, (a, b) in enumerate(zip(s_rows, d_rows)):
         assert _equal(a, b, rel, abs_tol), f"row {i} differs:\n spark {a}\n sql   {b}"
     return s_rows
+
+
+def arrow_schema(schema: T.StructType) -> pa.Schema:
+    """The Arrow schema matching a Spark schema, for writing landed test files."""
+
+    def conv(t):
+        if isinstance(t, T.StringType):
+            return pa.string()
+        if isinstance(t, T.TimestampType):
+            return pa.timestamp("us", tz="UTC")
+        if isinstance(t, T.DoubleType):
+            return pa.float64()
+        if isinstance(t, T.IntegerType):
+            return pa.int32()
+        if isinstance(t, T.LongType):
+            return pa.int64()
+        if isinstance(t, T.BooleanType):
+            return pa.bool_()
+        if isinstance(t, T.DateType):
+            return pa.date32()
+        if isinstance(t, T.ArrayType):
+            return pa.list_(conv(t.elementType))
+        raise TypeError(t)
+
+    return pa.schema([pa.field(f.name, conv(f.dataType)) for f in schema.fields])
