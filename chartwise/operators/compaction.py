@@ -7,10 +7,11 @@ rows of its latest delivery, once each, then validates and types them.
 
 Shuffle plan of the clean chart: exact copies collapse in an aggregate that
 combines on the map side, so a file delivered many times never crowds one
-task; the latest delivery is then found in an exchange on ``file_name``, and a
-last exchange on ``(country, week, position)`` guarantees that key. A file
-holds at most a few hundred distinct rows per delivery and a chart key one
-row, so neither exchange can form a hot group however artists are spread.
+task; each file's latest landing time is a one-row-per-file aggregate joined
+back (broadcast by AQE when small); a last exchange keyed by the chart key
+(by file and line for rejected rows) guarantees one row per key. A file holds
+at most a few hundred distinct rows per delivery and a chart key one row, so
+no exchange can form a hot group however artists are spread.
 """
 
 from __future__ import annotations
@@ -35,15 +36,14 @@ def latest_deliveries(raw: DataFrame) -> DataFrame:
     """Rows of each file's latest delivery (greatest ``landed_at``), each distinct row once.
 
     Exact copies are removed first by an aggregate, which collapses them on the
-    map side before any shuffle; only then are rows grouped by file.
+    map side before any shuffle. The latest landing time per file is a second,
+    tiny aggregate (one row per file) joined back on (file, time): AQE
+    broadcasts it when its measured size is small and falls back to a
+    sort-merge join otherwise.
     """
-    w = Window.partitionBy("file_name")
-    return (
-        raw.dropDuplicates()
-        .withColumn("_latest", F.max("landed_at").over(w))
-        .filter(F.col("landed_at") == F.col("_latest"))
-        .drop("_latest")
-    )
+    distinct_rows = raw.dropDuplicates()
+    latest = raw.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    return distinct_rows.join(latest, ["file_name", "landed_at"], "left_semi")
 
 
 def typed_position(position: Column | str = "position") -> Column:
@@ -76,9 +76,12 @@ def flag_chart_rows(raw: DataFrame) -> DataFrame:
     ``reason`` is NULL for rows of the clean chart. Among valid rows sharing a
     (country, week, position), one is kept: the later delivery, then the most
     streams, then the smallest ids and texts; the others get
-    ``duplicate_position``.
+    ``duplicate_position``. The ranking window is keyed by the chart key for
+    valid rows and by file and line for rejected ones, so rejected rows (whose
+    country and date are often NULL) spread over tasks instead of meeting
+    under one NULL key.
     """
-    flagged = latest_deliveries(raw).select(
+    typed = latest_deliveries(raw).select(
         "*",
         reject_reason().alias("reason"),
         iso_date("date").alias("week"),
@@ -86,8 +89,13 @@ def flag_chart_rows(raw: DataFrame) -> DataFrame:
         whole_number("streams").alias("streams_int"),
     )
     valid = F.col("reason").isNull()
-    # Only valid rows compete for a chart key.
-    key = Window.partitionBy("country", "week", "position_int", valid).orderBy(
+    keyed = typed.select(
+        "*",
+        F.when(valid, F.col("country")).otherwise(F.col("file_name")).alias("_k1"),
+        F.when(valid, F.col("week").cast("string")).otherwise(F.col("position")).alias("_k2"),
+        F.when(valid, F.col("position_int")).alias("_k3"),
+    )
+    key = Window.partitionBy("_k1", "_k2", "_k3", "reason").orderBy(
         F.col("landed_at").desc(),
         F.col("streams_int").desc_nulls_last(),
         F.col("track_id").asc_nulls_last(),
@@ -97,13 +105,13 @@ def flag_chart_rows(raw: DataFrame) -> DataFrame:
         F.col("position").asc(),
         F.col("file_name").asc(),
     )
-    ranked = flagged.withColumn(
+    ranked = keyed.withColumn(
         "reason",
         F.when(valid & (F.row_number().over(key) > 1), F.lit(REJECT_DUPLICATE_POSITION)).otherwise(
             F.col("reason")
         ),
     )
-    return ranked
+    return ranked.drop("_k1", "_k2", "_k3")
 
 
 def chart_from_flagged(flagged: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from chartwise.functions.geo import albers_xy_sql
 from chartwise.operators import audio, geography, similarity
 from chartwise.operators import stats as stat_ops
 from chartwise.plans.ingest import CLEAN_CHART_SQL, COMPACTED_TRACKS_SQL, clean_chart, compacted_tracks
-from chartwise.session import run_dir
+from chartwise.session import materialize, run_dir
 from chartwise.sources import tables
 from chartwise.sources.schemas import FEATURES
 
@@ -267,7 +267,8 @@ def similarity_vs_distance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def continent_pair_ranking(spark: SparkSession, root: str, continent: str = "Europe") -> DataFrame:
-    sims = country_similarity(spark, root)
+    # Similarities feed both the pairs and their names: process the chart once.
+    sims = materialize(country_similarity(spark, root))
     pairs = similarity.similarity_vs_distance(sims, country_distances(spark, root))
     return similarity.continent_pair_ranking(pairs, sims, continent)
 
@@ -285,7 +286,8 @@ def weekly_country_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distance_similarity_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
-    pairs = similarity_vs_distance(spark, root)
+    # The pairs feed both the bin edges and the counts: process the chart once.
+    pairs = materialize(similarity_vs_distance(spark, root))
     return stat_ops.histogram_2d(pairs, "distance_km", "similarity", bins, "distance", "similarity")
 
 

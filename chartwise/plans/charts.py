@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartwise.operators import concentration, lifecycle, rankings, trends
 from chartwise.plans.ingest import CLEAN_CHART_SQL, COMPACTED_TRACKS_SQL, clean_chart, compacted_tracks
+from chartwise.session import materialize
 from chartwise.sources import tables
 
 # ---------------------------------------------------------------- reference SQL
@@ -381,7 +382,8 @@ def position_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def position_box_stats(spark: SparkSession, root: str) -> DataFrame:
-    return concentration.position_box_stats(position_share(spark, root))
+    # The shares feed both the quartiles and the whiskers: process the chart once.
+    return concentration.position_box_stats(materialize(position_share(spark, root)))
 
 
 def position_stream_band(spark: SparkSession, root: str) -> DataFrame:

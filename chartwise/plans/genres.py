@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartwise.functions.text import NICHE_FAMILIES, POLISH_KEEP, genre_family_sql
 from chartwise.operators import eras, genres
 from chartwise.operators import stats as stat_ops
+from chartwise.session import materialize
 from chartwise.plans.ingest import (
     CLEAN_CHART_SQL,
     COMPACTED_ARTISTS_SQL,
@@ -278,7 +279,8 @@ def genre_feature_stats_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_feature_box_stats(spark: SparkSession, root: str) -> DataFrame:
-    return stat_ops.box_stats(genre_features_long(spark, root), ["family", "attribute"])
+    # The values feed both the quartiles and the whiskers: process the chart once.
+    return stat_ops.box_stats(materialize(genre_features_long(spark, root)), ["family", "attribute"])
 
 
 def release_year_streams(spark: SparkSession, root: str) -> DataFrame:
