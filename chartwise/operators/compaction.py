@@ -16,6 +16,8 @@ no exchange can form a hot group however artists are spread.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,16 +34,36 @@ REJECT_DUPLICATE_POSITION = "duplicate_position"
 _DIGITS = r"^[0-9]+$"
 
 
-def latest_deliveries(raw: DataFrame) -> DataFrame:
+def latest_deliveries(
+    raw: DataFrame,
+    countries: Sequence[str] | None = None,
+    weeks: tuple[str | None, str | None] | None = None,
+) -> DataFrame:
     """Rows of each file's latest delivery (greatest ``landed_at``), each distinct row once.
 
     Exact copies are removed first by an aggregate, which collapses them on the
     map side before any shuffle. The latest landing time per file is a second,
-    tiny aggregate (one row per file) joined back on (file, time): AQE
-    broadcasts it when its measured size is small and falls back to a
-    sort-merge join otherwise.
+    tiny aggregate (one row per file, reading two columns) joined back on
+    (file, time): AQE broadcasts it when its measured size is small and falls
+    back to a sort-merge join otherwise.
+
+    ``countries`` and ``weeks`` (inclusive ISO dates, either end open) keep
+    only rows of those countries and weeks. They filter the rows, not the
+    files, so every delivery still counts when finding a file's latest one;
+    the filters reach the Parquet scan and skip row groups of other countries
+    and weeks.
     """
-    distinct_rows = raw.dropDuplicates()
+    rows = raw
+    if countries is not None:
+        rows = rows.where(F.col("country").isin(list(countries)))
+    if weeks is not None:
+        start, end = weeks
+        # ISO dates compare as text; rows with other date text are rejected anyway.
+        if start is not None:
+            rows = rows.where(F.col("date") >= F.lit(start))
+        if end is not None:
+            rows = rows.where(F.col("date") <= F.lit(end))
+    distinct_rows = rows.dropDuplicates()
     latest = raw.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     return distinct_rows.join(latest, ["file_name", "landed_at"], "left_semi")
 
@@ -70,7 +92,11 @@ def reject_reason() -> Column:
     )
 
 
-def flag_chart_rows(raw: DataFrame) -> DataFrame:
+def flag_chart_rows(
+    raw: DataFrame,
+    countries: Sequence[str] | None = None,
+    weeks: tuple[str | None, str | None] | None = None,
+) -> DataFrame:
     """Latest-delivery rows with their typed chart columns and a ``reason``.
 
     ``reason`` is NULL for rows of the clean chart. Among valid rows sharing a
@@ -81,7 +107,7 @@ def flag_chart_rows(raw: DataFrame) -> DataFrame:
     country and date are often NULL) spread over tasks instead of meeting
     under one NULL key.
     """
-    typed = latest_deliveries(raw).select(
+    typed = latest_deliveries(raw, countries, weeks).select(
         "*",
         reject_reason().alias("reason"),
         iso_date("date").alias("week"),
@@ -134,9 +160,17 @@ def rejects_from_flagged(flagged: DataFrame) -> DataFrame:
     )
 
 
-def clean_chart(raw: DataFrame) -> DataFrame:
-    """Landed chart rows to the clean typed chart, one row per (country, week, position)."""
-    return chart_from_flagged(flag_chart_rows(raw))
+def clean_chart(
+    raw: DataFrame,
+    countries: Sequence[str] | None = None,
+    weeks: tuple[str | None, str | None] | None = None,
+) -> DataFrame:
+    """Landed chart rows to the clean typed chart, one row per (country, week, position).
+
+    With ``countries`` or ``weeks`` it returns just those rows of the clean
+    chart, reading only them.
+    """
+    return chart_from_flagged(flag_chart_rows(raw, countries, weeks))
 
 
 def chart_rejects(raw: DataFrame) -> DataFrame:

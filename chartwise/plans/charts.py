@@ -314,7 +314,7 @@ def top_artists(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def top_artists_in_country(spark: SparkSession, root: str, country: str = "pl", n: int = 20) -> DataFrame:
-    return rankings.top_artists(clean_chart(spark, root), n, country)
+    return rankings.top_artists(clean_chart(spark, root, [country]), n, country)
 
 
 def top_artists_by_continent(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -342,23 +342,23 @@ def top_number_ones_by_continent(spark: SparkSession, root: str, n: int = 10) ->
 
 
 def number_one_share(spark: SparkSession, root: str, country: str = "pl", n: int = 20) -> DataFrame:
-    return rankings.number_one_share(clean_chart(spark, root), country, n)
+    return rankings.number_one_share(clean_chart(spark, root, [country]), country, n)
 
 
 def artist_weekly_share(spark: SparkSession, root: str, country: str = "pl") -> DataFrame:
-    return rankings.artist_weekly_share(clean_chart(spark, root), country)
+    return rankings.artist_weekly_share(clean_chart(spark, root, [country]), country)
 
 
 def weekly_leaders(spark: SparkSession, root: str, country: str = "pl") -> DataFrame:
-    return rankings.weekly_leaders(rankings.artist_weekly_share(clean_chart(spark, root), country))
+    return rankings.weekly_leaders(rankings.artist_weekly_share(clean_chart(spark, root, [country]), country))
 
 
 def leader_history(spark: SparkSession, root: str, country: str = "pl", n: int = 20) -> DataFrame:
-    return rankings.leader_history(clean_chart(spark, root), country, n)
+    return rankings.leader_history(clean_chart(spark, root, [country]), country, n)
 
 
 def leader_weekly_series(spark: SparkSession, root: str, country: str = "pl", n: int = 10) -> DataFrame:
-    return rankings.leader_weekly_series(clean_chart(spark, root), country, n)
+    return rankings.leader_weekly_series(clean_chart(spark, root, [country]), country, n)
 
 
 def chart_points(spark: SparkSession, root: str) -> DataFrame:
@@ -399,6 +399,6 @@ def time_to_top(spark: SparkSession, root: str, rank: int = 1) -> DataFrame:
 
 
 def release_trajectory(spark: SparkSession, root: str, country: str = "pl", artists: list[str] | None = None) -> DataFrame:
-    chart = clean_chart(spark, root)
+    chart = clean_chart(spark, root, [country])
     chosen = artists if artists is not None else rankings.top_artists(chart, 3, country)
     return lifecycle.release_trajectory(chart, chosen, country)

@@ -217,9 +217,8 @@ def genre_families(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_artist_weekly(spark: SparkSession, root: str, country: str | None = None) -> DataFrame:
-    return genres.genre_artist_weekly(
-        clean_chart(spark, root), compacted_tracks(spark, root), compacted_artists(spark, root), country
-    )
+    chart = clean_chart(spark, root, None if country is None else [country])
+    return genres.genre_artist_weekly(chart, compacted_tracks(spark, root), compacted_artists(spark, root), country)
 
 
 def genre_share(spark: SparkSession, root: str) -> DataFrame:
@@ -246,9 +245,16 @@ def top_artists_by_genre(spark: SparkSession, root: str, n: int = 10) -> DataFra
     return genres.top_artists_by_genre(genre_artist_totals(spark, root), n)
 
 
-def genre_chart_entries(spark: SparkSession, root: str) -> DataFrame:
+def genre_chart_entries(
+    spark: SparkSession,
+    root: str,
+    genre: str = "polish alternative",
+    country: str = "pl",
+    start: str = "2021-01-01",
+) -> DataFrame:
+    chart = clean_chart(spark, root, [country], (start, None))
     return genres.genre_chart_entries(
-        clean_chart(spark, root), compacted_tracks(spark, root), compacted_artists(spark, root)
+        chart, compacted_tracks(spark, root), compacted_artists(spark, root), genre, country, start
     )
 
 
@@ -291,5 +297,13 @@ def era_share_trend(spark: SparkSession, root: str) -> DataFrame:
     return eras.era_share_trend(release_year_streams(spark, root))
 
 
-def top_albums_by_week(spark: SparkSession, root: str) -> DataFrame:
-    return eras.top_albums_by_week(clean_chart(spark, root), compacted_tracks(spark, root))
+def top_albums_by_week(
+    spark: SparkSession,
+    root: str,
+    years: tuple[int, int] = (1970, 1979),
+    start: str = "2018-05-01",
+    end: str = "2020-07-01",
+    n: int = 2,
+) -> DataFrame:
+    chart = clean_chart(spark, root, weeks=(start, end))
+    return eras.top_albums_by_week(chart, compacted_tracks(spark, root), years, start, end, n)

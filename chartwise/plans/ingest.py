@@ -144,9 +144,15 @@ WHERE t.artist_id IS NOT NULL
 # ---------------------------------------------------------------- jobs
 
 
-def clean_chart(spark: SparkSession, root: str) -> DataFrame:
-    """The clean chart computed from the landed rows under ``root`` (not written)."""
-    return ops.clean_chart(tables.chart_rows(spark, root))
+def clean_chart(
+    spark: SparkSession,
+    root: str,
+    countries: list[str] | None = None,
+    weeks: tuple[str | None, str | None] | None = None,
+) -> DataFrame:
+    """The clean chart computed from the landed rows under ``root`` (not written),
+    optionally only for some countries or weeks."""
+    return ops.clean_chart(tables.chart_rows(spark, root), countries, weeks)
 
 
 def write_chart_tables(flagged: DataFrame, out_dir: str, files: int | None = None) -> tuple[str, str]:
