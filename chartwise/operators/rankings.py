@@ -44,12 +44,12 @@ def top_artists(chart: DataFrame, n: int = 20, country: str | None = None) -> Da
 def top_artists_by_continent(chart: DataFrame, countries: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most-streamed artists of each continent.
 
-    Streams are totalled per artist and country first (a map-side combined
-    aggregate), then the broadcast lookup adds the continent to those totals.
+    The broadcast country lookup tags each chart row with its continent where
+    it is read, so one aggregate (combined on the map side) gives the
+    continent totals and the top-k cut follows.
     """
-    per_country = artist_streams(chart, by=("country",))
     per_continent = (
-        with_continent(per_country, countries, how="inner")
+        with_continent(chart.select("country", "artist", "streams"), countries, how="inner")
         .where(F.col("continent").isNotNull())
         .groupBy("continent", "artist")
         .agg(F.sum("streams").alias("streams"))

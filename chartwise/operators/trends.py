@@ -18,12 +18,11 @@ def weekly_streams(chart: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def continent_weekly_streams(chart: DataFrame, countries: DataFrame) -> DataFrame:
     """Total streams per week and continent; unknown countries form a NULL continent.
 
-    Countries are totalled first, so only one row per country and week meets
-    the (broadcast) lookup.
+    The broadcast lookup tags rows where they are read, so a single aggregate
+    (combined on the map side) gives the totals.
     """
-    per_country = weekly_streams(chart, by=("country",))
     return (
-        with_continent(per_country, countries)
+        with_continent(chart.select("week", "country", "streams"), countries)
         .groupBy("week", "continent")
         .agg(F.sum("streams").alias("streams"))
     )
