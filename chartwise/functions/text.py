@@ -63,7 +63,7 @@ def genre_family(genre: Column | str, keep: Sequence[str] = (), keywords: Sequen
 
 
 def genre_family_sql(genre: str, keep: Sequence[str] = (), keywords: Sequence[str] = GENRE_KEYWORDS) -> str:
-    """The same mapping as SQL text, for reference queries."""
+    """The same mapping as SQL text, for SQL statements of query results."""
     low = f"lower({genre})"
     branches = " ".join(f"WHEN contains({low}, '{kw}') THEN '{kw}'" for kw in reversed(list(keywords)))
     family = f"CASE {branches} ELSE {genre} END"

@@ -39,18 +39,28 @@ def with_features(chart: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-def weighted_features(chart: DataFrame, tracks: DataFrame) -> DataFrame:
+def weighted_features(chart: DataFrame, tracks: DataFrame, renormalize: bool = False) -> DataFrame:
     """Stream-weighted mean of each feature per country and week.
 
     One aggregate per country-week: the total of all streams and, per feature,
-    the sum of streams times the feature over rows that have it.
+    the sum of streams times the feature over rows that have it. By default
+    the divisor is every stream of the week, so rows without metadata pull
+    values toward zero; ``renormalize=True`` divides by the streams of the
+    rows that carry the feature instead.
     """
     rows = with_features(chart, tracks)
-    sums = rows.groupBy("country", "week").agg(
-        F.sum("streams").alias("_total"),
-        *[F.sum(F.col("streams").cast("double") * F.col(f).cast("double")).alias(f"_s_{f}") for f in FEATURES],
+    streams = F.col("streams").cast("double")
+    aggs = [F.sum("streams").alias("_total")]
+    for f in FEATURES:
+        aggs.append(F.sum(streams * F.col(f).cast("double")).alias(f"_s_{f}"))
+        if renormalize:
+            aggs.append(F.sum(F.when(F.col(f).isNotNull(), streams)).alias(f"_w_{f}"))
+    sums = rows.groupBy("country", "week").agg(*aggs)
+    return sums.select(
+        "country",
+        "week",
+        *[ratio(F.col(f"_s_{f}"), F.col(f"_w_{f}" if renormalize else "_total")).alias(f) for f in FEATURES],
     )
-    return sums.select("country", "week", *[ratio(F.col(f"_s_{f}"), F.col("_total")).alias(f) for f in FEATURES])
 
 
 def country_profile(weekly: DataFrame) -> DataFrame:
@@ -76,15 +86,16 @@ def _with_week_total(chart: DataFrame) -> DataFrame:
     return chart.withColumn("_total", F.sum("streams").over(w))
 
 
-def features_by_popularity(chart: DataFrame, tracks: DataFrame) -> DataFrame:
+def features_by_popularity(chart: DataFrame, tracks: DataFrame, weighted: bool = True) -> DataFrame:
     """Mean attribute values per track popularity over stream-weighted contributions.
 
     Each chart row's features become (streams / country-week total) * feature;
     distinct combinations of popularity and the thirteen attributes are then
-    averaged per popularity, after dropping unknown release years.
+    averaged per popularity, after dropping unknown release years. With
+    ``weighted=False`` the raw feature values are used instead.
     """
     rows = with_features(_with_week_total(chart), tracks)
-    weight = ratio(F.col("streams"), F.col("_total"))
+    weight = ratio(F.col("streams"), F.col("_total")) if weighted else F.lit(1.0)
     contrib = rows.select(
         "popularity",
         *[
@@ -98,13 +109,23 @@ def features_by_popularity(chart: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-def streams_by_popularity(chart: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Mean country-week stream total of the chart rows of each track popularity score.
+def streams_by_popularity(chart: DataFrame, tracks: DataFrame, measure: str = "chart_total") -> DataFrame:
+    """Mean streams per track popularity score; rows without metadata form the NULL group.
 
-    Rows without metadata form the NULL group. This averages whole-chart
-    totals, not a song's own streams.
+    ``measure="chart_total"`` averages, over chart rows, the whole country-week
+    chart's streams; ``measure="track_total"`` averages each track's own
+    lifetime streams over the tracks of each score.
     """
-    rows = _with_week_total(chart).join(tracks.select("track_id", "popularity"), "track_id", "left")
-    return rows.groupBy("popularity").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(F.col("_total").cast("double")).alias("mean_streams")
-    )
+    pops = tracks.select("track_id", "popularity")
+    if measure == "chart_total":
+        rows = _with_week_total(chart).join(pops, "track_id", "left")
+        return rows.groupBy("popularity").agg(
+            F.count(F.lit(1)).alias("rows"), F.avg(F.col("_total").cast("double")).alias("mean_streams")
+        )
+    if measure == "track_total":
+        per_track = chart.groupBy("track_id").agg(F.sum("streams").alias("_total"))
+        rows = per_track.join(pops, "track_id", "left")
+        return rows.groupBy("popularity").agg(
+            F.count(F.lit(1)).alias("rows"), F.avg(F.col("_total").cast("double")).alias("mean_streams")
+        )
+    raise ValueError(f"unknown measure {measure!r}")

@@ -27,8 +27,31 @@ def _cos(a: str = "_a", b: str = "_b"):
     return cosine([F.col(f"{f}{a}") for f in FEATURES], [F.col(f"{f}{b}") for f in FEATURES])
 
 
-def country_similarity(profiles: DataFrame, countries: DataFrame) -> DataFrame:
-    """Cosine similarity of every ordered pair of different countries, with names and continents."""
+def zscore_profiles(profiles: DataFrame) -> DataFrame:
+    """Standardize each feature across countries (mean 0, sample deviation 1).
+
+    Without it tempo, in the hundreds, dominates a cosine of raw profiles.
+    The statistics are one aggregate row, broadcast to the profiles.
+    """
+    stats = profiles.agg(
+        *[F.avg(f).alias(f"_m_{f}") for f in FEATURES], *[F.stddev_samp(f).alias(f"_s_{f}") for f in FEATURES]
+    )
+    return profiles.crossJoin(F.broadcast(stats)).select(
+        "country",
+        *[F.when(F.col(f"_s_{f}") != 0, (F.col(f) - F.col(f"_m_{f}")) / F.col(f"_s_{f}")).alias(f) for f in FEATURES],
+    )
+
+
+def country_similarity(profiles: DataFrame, countries: DataFrame, scale: str | None = None) -> DataFrame:
+    """Cosine similarity of every ordered pair of different countries, with names and continents.
+
+    Features are used unscaled by default; ``scale="zscore"`` standardizes
+    them across countries first.
+    """
+    if scale == "zscore":
+        profiles = zscore_profiles(profiles)
+    elif scale is not None:
+        raise ValueError(f"unknown scale {scale!r}")
     a = _side(profiles, "_a")
     b = _side(profiles, "_b")
     pairs = a.join(F.broadcast(b), F.col("country_a") != F.col("country_b"), "inner").select(
@@ -105,7 +128,7 @@ def pair_similarity_trend(weekly: DataFrame, a: str = "pl", b: str = "us") -> Da
     return left.join(right, "week", "inner").select("week", _cos().alias("similarity"))
 
 
-# Reference day for the time axis of similarity slopes: the first chart week.
+# Origin of the time axis of similarity slopes: the first chart week.
 SLOPE_ORIGIN = "2015-01-02"
 
 

@@ -1,4 +1,4 @@
-"""Audio-profile, similarity and geography jobs, with reference SQL.
+"""Audio-profile, similarity and geography jobs, with their results stated in SQL.
 
 Profiles weigh each chart row's audio features by its streams; countries are
 compared by the cosine of their profiles and placed by the centroids of their
@@ -20,7 +20,7 @@ from chartwise.session import materialize, run_dir
 from chartwise.sources import tables
 from chartwise.sources.schemas import FEATURES
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _CT = f"chart AS ({CLEAN_CHART_SQL}), tr AS ({COMPACTED_TRACKS_SQL})"
 _FEATURE_LIST = ", ".join(FEATURES)

@@ -14,7 +14,7 @@ from chartwise.plans.ingest import CLEAN_CHART_SQL, COMPACTED_TRACKS_SQL, clean_
 from chartwise.session import materialize
 from chartwise.sources import tables
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 CHART_CTE = f"chart AS ({CLEAN_CHART_SQL})"
 

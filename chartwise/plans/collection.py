@@ -26,7 +26,7 @@ from chartwise.sources import tables
 from chartwise.sources.csv import read_chart_csv, write_chart_csv
 from chartwise.sources.schemas import ARTIST, TRACK
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 _AUDIO_SQL_TYPES = [
     ("acousticness", "DOUBLE"),

@@ -1,4 +1,4 @@
-"""Genre and release-era analyses as runnable jobs, with reference SQL.
+"""Genre and release-era analyses as runnable jobs, with their results stated in SQL.
 
 Every job takes ``(spark, root)`` and works from the clean chart and the
 compacted track and artist tables derived from the landed files under ``root``.
@@ -21,7 +21,7 @@ from chartwise.plans.ingest import (
     compacted_tracks,
 )
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 FAMILY = genre_family_sql("genre")
 FAMILY_PL = genre_family_sql("genre", keep=POLISH_KEEP)

@@ -21,7 +21,7 @@ from chartwise.session import run_dir
 from chartwise.sources import tables
 from chartwise.sources.schemas import CHART
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 # Latest delivery of each file, distinct rows, typed columns and reject reason.
 FLAGGED_CHART_SQL = """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartwise.operators import seasonal
 from chartwise.plans.ingest import CLEAN_CHART_SQL, COMPACTED_TRACKS_SQL, clean_chart, compacted_tracks
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 TRACK_MONTH_SHARE_SQL = f"""
 WITH chart AS ({CLEAN_CHART_SQL}), tr AS ({COMPACTED_TRACKS_SQL}),
