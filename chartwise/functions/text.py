@@ -48,9 +48,12 @@ def genre_family(genre: Column | str, keep: Sequence[str] = (), keywords: Sequen
     """Fold a raw genre into its family by lower-cased substring match.
 
     The last matching keyword wins; a genre with no keyword stays as it is, and
-    a genre containing any ``keep`` text is returned unchanged.
+    a genre containing any ``keep`` text is returned unchanged. Given a column
+    name, the mapping is one SQL CASE expression.
     """
-    g = _col(genre)
+    if isinstance(genre, str):
+        return F.expr(genre_family_sql(f"`{genre}`", keep, keywords))
+    g = genre
     low = F.lower(g)
     expr = None
     for kw in reversed(list(keywords)):

@@ -26,3 +26,25 @@ def cosine(a_cols: Sequence[Column], b_cols: Sequence[Column]) -> Column:
         .when((na == 0) | (nb == 0), F.lit(0.0))
         .otherwise(dot / (F.sqrt(na) * F.sqrt(nb)))
     )
+
+
+def cosine_sql(a_names: Sequence[str], b_names: Sequence[str]) -> str:
+    """The same cosine as one SQL expression over named columns.
+
+    Built as text so a wide vector costs one expression parse instead of a
+    round trip per element.
+    """
+    if len(a_names) != len(b_names):
+        raise ValueError("vectors differ in length")
+
+    def q(name: str) -> str:
+        return f"`{name}`"
+
+    any_null = " OR ".join(f"{q(c)} IS NULL" for c in list(a_names) + list(b_names))
+    dot = "0.0D" + "".join(f" + {q(a)} * {q(b)}" for a, b in zip(a_names, b_names))
+    na = "0.0D" + "".join(f" + {q(a)} * {q(a)}" for a in a_names)
+    nb = "0.0D" + "".join(f" + {q(b)} * {q(b)}" for b in b_names)
+    return (
+        f"CASE WHEN {any_null} THEN CAST(NULL AS DOUBLE) WHEN ({na}) = 0 OR ({nb}) = 0 THEN 0.0D "
+        f"ELSE ({dot}) / (sqrt({na}) * sqrt({nb})) END"
+    )

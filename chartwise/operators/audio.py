@@ -35,7 +35,7 @@ POPULARITY_ATTRIBUTES = (
 def with_features(chart: DataFrame, tracks: DataFrame) -> DataFrame:
     """Chart rows with their track's features, keeping rows without metadata."""
     return chart.join(
-        tracks.select("track_id", "popularity", "release_year", "duration_ms", *FEATURES), "track_id", "left"
+        tracks.selectExpr("track_id", "popularity", "release_year", "duration_ms", *FEATURES), "track_id", "left"
     )
 
 
@@ -49,17 +49,21 @@ def weighted_features(chart: DataFrame, tracks: DataFrame, renormalize: bool = F
     rows that carry the feature instead.
     """
     rows = with_features(chart, tracks)
-    streams = F.col("streams").cast("double")
-    aggs = [F.sum("streams").alias("_total")]
+    aggs = [F.expr("sum(streams) AS _total")]
     for f in FEATURES:
-        aggs.append(F.sum(streams * F.col(f).cast("double")).alias(f"_s_{f}"))
+        aggs.append(F.expr(f"sum(CAST(streams AS DOUBLE) * CAST({f} AS DOUBLE)) AS _s_{f}"))
         if renormalize:
-            aggs.append(F.sum(F.when(F.col(f).isNotNull(), streams)).alias(f"_w_{f}"))
+            aggs.append(F.expr(f"sum(CASE WHEN {f} IS NOT NULL THEN CAST(streams AS DOUBLE) END) AS _w_{f}"))
     sums = rows.groupBy("country", "week").agg(*aggs)
-    return sums.select(
+    divisor = "_w_{f}" if renormalize else "_total"
+    return sums.selectExpr(
         "country",
         "week",
-        *[ratio(F.col(f"_s_{f}"), F.col(f"_w_{f}" if renormalize else "_total")).alias(f) for f in FEATURES],
+        *[
+            f"CASE WHEN CAST({divisor.format(f=f)} AS DOUBLE) <> 0 "
+            f"THEN CAST(_s_{f} AS DOUBLE) / CAST({divisor.format(f=f)} AS DOUBLE) END AS {f}"
+            for f in FEATURES
+        ],
     )
 
 

@@ -21,8 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartwise.functions.dates import iso_date, period_week
-from chartwise.functions.text import is_blank
+from chartwise.functions.dates import period_week
 from chartwise.sources import schemas
 
 # Reasons a landed row is quarantined, in the order they are tested.
@@ -68,28 +67,20 @@ def latest_deliveries(
     return distinct_rows.join(latest, ["file_name", "landed_at"], "left_semi")
 
 
-def typed_position(position: Column | str = "position") -> Column:
-    """Chart position as int when the text is a whole number in digits, else NULL."""
-    p = F.col(position) if isinstance(position, str) else position
-    return F.when(p.rlike(_DIGITS), p.try_cast("int"))
-
-
-def whole_number(text: Column | str) -> Column:
-    """Text of digits as bigint; NULL for anything else ('n/a', blanks, signs)."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.rlike(_DIGITS), t.try_cast("bigint"))
-
-
-def reject_reason() -> Column:
-    """The first rule a landed chart row breaks, or NULL when it is kept."""
-    return (
-        F.when(F.col("country").isNull() | (F.length("country") != 2), F.lit(REJECT_NOT_COUNTRY))
-        .when(
-            typed_position().isNull() | iso_date("date").isNull(),
-            F.lit(REJECT_BAD_POSITION),
-        )
-        .when(is_blank("track_name") | is_blank("artist"), F.lit(REJECT_BLANK_NAME))
-    )
+# The chart columns of a landed row, as SQL over the landed-row columns.
+_POSITION_INT_SQL = "CASE WHEN position RLIKE '^[0-9]+$' THEN try_cast(position AS INT) END"
+_WEEK_SQL = "CASE WHEN date RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' THEN try_to_date(date, 'yyyy-MM-dd') END"
+_STREAMS_INT_SQL = "CASE WHEN streams RLIKE '^[0-9]+$' THEN try_cast(streams AS BIGINT) END"
+_REASON_SQL = (
+    f"CASE WHEN country IS NULL OR length(country) <> 2 THEN '{REJECT_NOT_COUNTRY}' "
+    f"WHEN ({_POSITION_INT_SQL}) IS NULL OR ({_WEEK_SQL}) IS NULL THEN '{REJECT_BAD_POSITION}' "
+    f"WHEN coalesce(track_name, '') = '' OR coalesce(artist, '') = '' THEN '{REJECT_BLANK_NAME}' END"
+)
+# Among valid rows of one chart key: later delivery, most streams, then smallest texts.
+_KEY_ORDER_SQL = (
+    "landed_at DESC, streams_int DESC NULLS LAST, track_id ASC NULLS LAST, track_name ASC, artist ASC, "
+    "url ASC NULLS LAST, position ASC, file_name ASC"
+)
 
 
 def flag_chart_rows(
@@ -107,55 +98,38 @@ def flag_chart_rows(
     country and date are often NULL) spread over tasks instead of meeting
     under one NULL key.
     """
-    typed = latest_deliveries(raw, countries, weeks).select(
+    latest = latest_deliveries(raw, countries, weeks)
+    typed = latest.selectExpr(
         "*",
-        reject_reason().alias("reason"),
-        iso_date("date").alias("week"),
-        typed_position().alias("position_int"),
-        whole_number("streams").alias("streams_int"),
+        f"{_REASON_SQL} AS reason",
+        f"{_WEEK_SQL} AS week",
+        f"{_POSITION_INT_SQL} AS position_int",
+        f"{_STREAMS_INT_SQL} AS streams_int",
     )
-    valid = F.col("reason").isNull()
-    keyed = typed.select(
-        "*",
-        F.when(valid, F.col("country")).otherwise(F.col("file_name")).alias("_k1"),
-        F.when(valid, F.col("week").cast("string")).otherwise(F.col("position")).alias("_k2"),
-        F.when(valid, F.col("position_int")).alias("_k3"),
-    )
-    key = Window.partitionBy("_k1", "_k2", "_k3", "reason").orderBy(
-        F.col("landed_at").desc(),
-        F.col("streams_int").desc_nulls_last(),
-        F.col("track_id").asc_nulls_last(),
-        F.col("track_name").asc(),
-        F.col("artist").asc(),
-        F.col("url").asc_nulls_last(),
-        F.col("position").asc(),
-        F.col("file_name").asc(),
+    rank = (
+        "row_number() OVER (PARTITION BY "
+        "CASE WHEN reason IS NULL THEN country ELSE file_name END, "
+        "CASE WHEN reason IS NULL THEN CAST(week AS STRING) ELSE position END, "
+        "CASE WHEN reason IS NULL THEN position_int END, reason "
+        f"ORDER BY {_KEY_ORDER_SQL})"
     )
-    ranked = keyed.withColumn(
-        "reason",
-        F.when(valid & (F.row_number().over(key) > 1), F.lit(REJECT_DUPLICATE_POSITION)).otherwise(
-            F.col("reason")
-        ),
+    others = [c for c in typed.columns if c != "reason"]
+    return typed.selectExpr(
+        *[f"`{c}`" for c in others],
+        f"CASE WHEN reason IS NULL AND {rank} > 1 THEN '{REJECT_DUPLICATE_POSITION}' ELSE reason END AS reason",
     )
-    return ranked.drop("_k1", "_k2", "_k3")
 
 
 def chart_from_flagged(flagged: DataFrame) -> DataFrame:
     """The clean chart columns of the rows that passed every rule."""
-    return flagged.filter(F.col("reason").isNull()).select(
-        "country",
-        "week",
-        F.col("position_int").alias("position"),
-        "artist",
-        "track_name",
-        "track_id",
-        F.col("streams_int").alias("streams"),
+    return flagged.where("reason IS NULL").selectExpr(
+        "country", "week", "position_int AS position", "artist", "track_name", "track_id", "streams_int AS streams"
     )
 
 
 def rejects_from_flagged(flagged: DataFrame) -> DataFrame:
     """The quarantined rows with the raw text that identifies them."""
-    return flagged.filter(F.col("reason").isNotNull()).select(
+    return flagged.where("reason IS NOT NULL").selectExpr(
         "file_name", "landed_at", "position", "country", "track_id", "reason"
     )
 
@@ -226,15 +200,15 @@ def landing_scan(raw: DataFrame) -> DataFrame:
 
 def typed_tracks(landed: DataFrame) -> DataFrame:
     """Landed track rows renamed to the tracks table's columns."""
-    return landed.select(
-        F.col("item_id").alias("track_id"),
-        F.col("track_artist_id").alias("artist_id"),
+    return landed.selectExpr(
+        "item_id AS track_id",
+        "track_artist_id AS artist_id",
         "album_name",
-        F.col("album_release_date").alias("release_date"),
-        F.col("album_release_year").alias("release_year"),
-        F.col("track_duration_ms").alias("duration_ms"),
-        F.col("track_explict").alias("explicit"),
-        F.col("track_popularity").alias("popularity"),
+        "album_release_date AS release_date",
+        "album_release_year AS release_year",
+        "track_duration_ms AS duration_ms",
+        "track_explict AS explicit",
+        "track_popularity AS popularity",
         *schemas.AUDIO_FIELDS,
     ).select(*schemas.TRACK_COLUMNS)
 
@@ -252,15 +226,12 @@ def compact_tracks(landed: DataFrame) -> DataFrame:
 def typed_artists(landed: DataFrame) -> DataFrame:
     """Landed artist rows with the artists table's columns; the no-genre marker
     ``[]`` (and empty text) becomes NULL."""
-    genre = F.col("genre")
-    return landed.select(
-        F.col("id").alias("artist_id"),
+    return landed.selectExpr(
+        "id AS artist_id",
         "name",
-        F.when(genre.isNull() | (genre == "[]") | (genre == ""), F.lit(None).cast("string"))
-        .otherwise(genre)
-        .alias("genre"),
+        "CASE WHEN genre IS NULL OR genre = '[]' OR genre = '' THEN CAST(NULL AS STRING) ELSE genre END AS genre",
         "genres",
-        F.col("popularity").alias("artist_popularity"),
+        "popularity AS artist_popularity",
         "followers",
     )
 
@@ -278,21 +249,18 @@ def pick_one_per_key(df: DataFrame, key: str, *preference: tuple[str, bool]) ->
     ``preference`` items are (column, descending) pairs, NULLs last. The pick is a
     ``min_by`` aggregate over an ordering struct, so it combines partially on
     the map side and a key repeated many times never gathers in one task. The
-    full ordering makes the pick independent of row order.
+    full ordering makes the pick independent of row order. The ordering is one
+    SQL expression, so a wide row costs a single parse to plan.
     """
     others = [c for c in df.columns if c != key]
-    order: list[Column] = []
-    for col_name, descending in preference:
-        c = F.col(col_name)
-        # (is NULL, value): NULLs sort last; negation turns min into max.
-        order.append(F.struct(c.isNull(), -c if descending else c))
     dtypes = dict(df.dtypes)
+    parts: list[str] = []
+    for name, descending in preference:
+        # (is NULL, value): NULLs sort last; negation turns min into max.
+        parts.append(f"struct(`{name}` IS NULL, {'-' if descending else ''}`{name}`)")
     for name in others:
-        c = F.col(name)
-        if dtypes[name].startswith("array") or dtypes[name].startswith("map"):
-            c = F.to_json(c)
-        order.append(F.struct(c.isNull(), c))
-    picked = df.groupBy(key).agg(
-        F.min_by(F.struct(*[F.col(n) for n in others]), F.struct(*order)).alias("_row")
-    )
-    return picked.select(key, *[F.col(f"_row.{n}").alias(n) for n in others])
+        value = f"to_json(`{name}`)" if dtypes[name].startswith(("array", "map", "struct")) else f"`{name}`"
+        parts.append(f"struct(`{name}` IS NULL, {value})")
+    row = ", ".join(f"`{n}`" for n in others)
+    picked = df.groupBy(key).agg(F.expr(f"min_by(struct({row}), struct({', '.join(parts)}))").alias("_row"))
+    return picked.select(key, "_row.*")

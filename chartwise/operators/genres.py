@@ -173,12 +173,12 @@ def select_genres(top: DataFrame, extra: Sequence[str] = STUDIED_FAMILIES) -> Da
 def genre_features_long(charted: DataFrame, selected: DataFrame) -> DataFrame:
     """Each selected track's attributes in long form: one row per track and attribute."""
     kept = charted.join(selected.select("family"), "family", "left_semi")
-    values = []
+    pairs = []
     for name in GENRE_ATTRIBUTES:
-        c = F.col(name)
+        value = f"CAST({name} AS DOUBLE)"
         if name == "explicit":
-            c = F.when(c, F.lit(1.0)).when(~c, F.lit(0.0))
-        values.append(F.struct(F.lit(name).alias("attribute"), c.cast("double").alias("value")))
-    return kept.select(
-        "track_id", "genre", "family", F.explode(F.array(*values)).alias("_kv")
-    ).select("track_id", "genre", "family", "_kv.attribute", "_kv.value")
+            value = "CASE WHEN explicit THEN 1.0D WHEN NOT explicit THEN 0.0D END"
+        pairs.append(f"struct('{name}' AS attribute, {value} AS value)")
+    return kept.selectExpr("track_id", "genre", "family", f"explode(array({', '.join(pairs)})) AS _kv").selectExpr(
+        "track_id", "genre", "family", "_kv.attribute", "_kv.value"
+    )

@@ -12,19 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwise.functions.text import pair_label
-from chartwise.functions.vectors import cosine
+from chartwise.functions.vectors import cosine_sql
 from chartwise.operators.common import with_continent
 from chartwise.sources.schemas import FEATURES
 
 
 def _side(df: DataFrame, suffix: str, keys: tuple[str, ...] = ()) -> DataFrame:
-    return df.select(
-        *keys, F.col("country").alias(f"country{suffix}"), *[F.col(f).alias(f"{f}{suffix}") for f in FEATURES]
-    )
+    return df.selectExpr(*keys, f"country AS country{suffix}", *[f"{f} AS {f}{suffix}" for f in FEATURES])
 
 
 def _cos(a: str = "_a", b: str = "_b"):
-    return cosine([F.col(f"{f}{a}") for f in FEATURES], [F.col(f"{f}{b}") for f in FEATURES])
+    return F.expr(cosine_sql([f"{f}{a}" for f in FEATURES], [f"{f}{b}" for f in FEATURES]))
 
 
 def zscore_profiles(profiles: DataFrame) -> DataFrame:
