@@ -79,18 +79,13 @@ def genre_artist_weekly(
     )
 
 
-def _total(df: DataFrame) -> DataFrame:
-    return df.agg(F.sum("streams").alias("_total"))
-
-
 def genre_share(genre_weekly: DataFrame, keep: Sequence[str] = (), above: float = 0.5) -> DataFrame:
     """All-time streams and percent per family; families at or below ``above`` percent drop."""
     per = genre_weekly.groupBy(genre_family("genre", keep).alias("family")).agg(
         F.sum("streams").alias("streams")
     )
-    shares = per.crossJoin(F.broadcast(_total(per))).select(
-        "family", "streams", percent(F.col("streams"), F.col("_total")).alias("percent")
-    )
+    total = per.agg(F.sum("streams")).scalar()
+    shares = per.select("family", "streams", percent(F.col("streams"), total).alias("percent"))
     return shares.where(F.col("percent") > F.lit(above))
 
 

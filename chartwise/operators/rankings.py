@@ -100,12 +100,13 @@ def number_one_score(chart: DataFrame, n: int = 20) -> DataFrame:
     per_artist = _weekly_reach(chart).groupBy("artist").agg(
         F.sum("r").alias("number_ones"), F.sum(F.col("r") * F.col("r")).alias("_sq")
     )
-    total = number_ones(chart).agg(F.count(F.lit(1)).alias("_n"))
-    scored = per_artist.crossJoin(F.broadcast(total)).select(
+    # N, the count of all number-one rows, as a scalar subquery.
+    n_all = number_ones(chart).agg(F.count(F.lit(1))).scalar()
+    scored = per_artist.select(
         "artist",
         "number_ones",
-        ratio(F.col("_sq"), F.col("_n")).alias("score"),
-        ratio(F.col("number_ones"), F.col("_n")).alias("share"),
+        ratio(F.col("_sq"), n_all).alias("score"),
+        ratio(F.col("number_ones"), n_all).alias("share"),
     )
     order = [F.col("score").desc_nulls_last(), F.col("artist").asc()]
     return top_n(scored, n, order).select("rank", "artist", "number_ones", "score", "share")
@@ -114,14 +115,13 @@ def number_one_score(chart: DataFrame, n: int = 20) -> DataFrame:
 def top_number_ones_by_continent(chart: DataFrame, countries: DataFrame, n: int = 10) -> DataFrame:
     """Per continent, artists by number-one score with reach and N counted globally."""
     reach = number_one_reach(chart)
-    total = number_ones(chart).agg(F.count(F.lit(1)).alias("_n"))
+    n_all = number_ones(chart).agg(F.count(F.lit(1))).scalar()
     per = (
         with_continent(reach, countries, how="inner")
         .where(F.col("continent").isNotNull())
         .groupBy("continent", "artist")
         .agg(F.count(F.lit(1)).alias("number_ones"), F.sum("reach").alias("_reach"))
-        .crossJoin(F.broadcast(total))
-        .select("continent", "artist", "number_ones", ratio(F.col("_reach"), F.col("_n")).alias("score"))
+        .select("continent", "artist", "number_ones", ratio(F.col("_reach"), n_all).alias("score"))
     )
     order = [F.col("score").desc_nulls_last(), F.col("artist").asc()]
     return top_n(per, n, order, by=("continent",)).select(
@@ -133,10 +133,8 @@ def number_one_share(chart: DataFrame, country: str = "pl", n: int = 20) -> Data
     """Weeks at number one per artist in ``country``, as a percent of all its number ones."""
     ones = number_ones(chart).where(F.col("country") == country)
     per = ones.groupBy("artist").agg(F.count(F.lit(1)).alias("weeks"))
-    total = ones.agg(F.count(F.lit(1)).alias("_n"))
-    shares = per.crossJoin(F.broadcast(total)).select(
-        "artist", "weeks", percent(F.col("weeks"), F.col("_n")).alias("percent")
-    )
+    n_all = ones.agg(F.count(F.lit(1))).scalar()
+    shares = per.select("artist", "weeks", percent(F.col("weeks"), n_all).alias("percent"))
     order = [F.col("weeks").desc(), F.col("artist").asc()]
     return top_n(shares, n, order).select("rank", "artist", "weeks", "percent")
 

@@ -29,14 +29,17 @@ def zscore_profiles(profiles: DataFrame) -> DataFrame:
     """Standardize each feature across countries (mean 0, sample deviation 1).
 
     Without it tempo, in the hundreds, dominates a cosine of raw profiles.
-    The statistics are one aggregate row, broadcast to the profiles.
+    The statistics are one aggregate, attached as a scalar subquery.
     """
     stats = profiles.agg(
-        *[F.avg(f).alias(f"_m_{f}") for f in FEATURES], *[F.stddev_samp(f).alias(f"_s_{f}") for f in FEATURES]
-    )
-    return profiles.crossJoin(F.broadcast(stats)).select(
+        F.struct(*[F.avg(f).alias(f"m_{f}") for f in FEATURES], *[F.stddev_samp(f).alias(f"s_{f}") for f in FEATURES])
+    ).scalar()
+    return profiles.select(
         "country",
-        *[F.when(F.col(f"_s_{f}") != 0, (F.col(f) - F.col(f"_m_{f}")) / F.col(f"_s_{f}")).alias(f) for f in FEATURES],
+        *[
+            F.when(stats.getField(f"s_{f}") != 0, (F.col(f) - stats.getField(f"m_{f}")) / stats.getField(f"s_{f}")).alias(f)
+            for f in FEATURES
+        ],
     )
 
 

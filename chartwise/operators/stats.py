@@ -104,37 +104,33 @@ def histogram_2d(df: DataFrame, x: str, y: str, bins: int = 20, x_name: str = "x
     """Counts per cell of an equal-width ``bins`` x ``bins`` grid over the data range.
 
     The maximum value falls in the last bin; a constant axis puts everything
-    in bin 0. The range is one global aggregate row, broadcast to the values.
+    in bin 0. The range is one global aggregate, attached as a scalar subquery.
     """
     vals = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(x, y)
+    # The data range: one struct-valued scalar subquery, evaluated once.
     rng = vals.agg(
-        F.min(x).alias("_xlo"), F.max(x).alias("_xhi"), F.min(y).alias("_ylo"), F.max(y).alias("_yhi")
-    )
+        F.struct(F.min(x).alias("xlo"), F.max(x).alias("xhi"), F.min(y).alias("ylo"), F.max(y).alias("yhi"))
+    ).scalar()
+    xlo, xhi, ylo, yhi = (rng.getField(k) for k in ("xlo", "xhi", "ylo", "yhi"))
 
-    def bin_of(c: str, lo: str, hi: str):
-        width = F.col(hi) - F.col(lo)
-        raw = F.floor(F.lit(float(bins)) * (F.col(c) - F.col(lo)) / width).cast("int")
+    def bin_of(c: str, lo, hi):
+        width = hi - lo
+        raw = F.floor(F.lit(float(bins)) * (F.col(c) - lo) / width).cast("int")
         return F.when(width == 0, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1)))
 
-    def edge(b: str, lo: str, hi: str):
-        return F.col(lo) + F.col(b) * (F.col(hi) - F.col(lo)) / F.lit(float(bins))
+    def edge(b: str, lo, hi):
+        return lo + F.col(b) * (hi - lo) / F.lit(float(bins))
 
-    binned = vals.crossJoin(F.broadcast(rng)).select(
-        bin_of(x, "_xlo", "_xhi").alias(f"{x_name}_bin"),
-        bin_of(y, "_ylo", "_yhi").alias(f"{y_name}_bin"),
-        "_xlo",
-        "_xhi",
-        "_ylo",
-        "_yhi",
-    )
-    return (
-        binned.groupBy(f"{x_name}_bin", f"{y_name}_bin", "_xlo", "_xhi", "_ylo", "_yhi")
+    x_bin, y_bin = f"{x_name}_bin", f"{y_name}_bin"
+    counts = (
+        vals.select(bin_of(x, xlo, xhi).alias(x_bin), bin_of(y, ylo, yhi).alias(y_bin))
+        .groupBy(x_bin, y_bin)
         .agg(F.count(F.lit(1)).alias("pairs"))
-        .select(
-            f"{x_name}_bin",
-            f"{y_name}_bin",
-            edge(f"{x_name}_bin", "_xlo", "_xhi").alias(f"{x_name}_from"),
-            edge(f"{y_name}_bin", "_ylo", "_yhi").alias(f"{y_name}_from"),
-            "pairs",
-        )
+    )
+    return counts.select(
+        x_bin,
+        y_bin,
+        edge(x_bin, xlo, xhi).alias(f"{x_name}_from"),
+        edge(y_bin, ylo, yhi).alias(f"{y_name}_from"),
+        "pairs",
     )
