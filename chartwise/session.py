@@ -39,6 +39,9 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Week-partitioned tables hold a few hundred folders; listing them in the
+        # driver is faster than a listing job with one task per folder.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
     )
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
