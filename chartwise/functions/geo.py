@@ -95,3 +95,44 @@ def albers_xy_sql(lon: str, lat: str, p: AlbersParams = EPSG_3310) -> tuple[str,
     x = f"({p.false_easting!r} + {rho} * sin({theta}))"
     y = f"({p.false_northing!r} + {rho0!r} - {rho} * cos({theta}))"
     return x, y
+
+
+def albers_inverse(x: Column, y: Column, p: AlbersParams = EPSG_3310) -> tuple[Column, Column]:
+    """Projected (x, y) metres back to (longitude, latitude) degrees.
+
+    Latitude comes from the authalic latitude by Snyder's series (equation
+    3-18), a closed form accurate to about 1e-7 degrees, so the expression
+    stays small instead of unrolling an iteration.
+    """
+    n, c, rho0, e = albers_constants(p)
+    e2 = e * e
+    e4, e6 = e2 * e2, e2 * e2 * e2
+    q_pole = (1 - e2) * (1 / (1 - e2) - (1 / (2 * e)) * math.log((1 - e) / (1 + e)))
+    xs = x - F.lit(p.false_easting)
+    ys = F.lit(rho0) - (y - F.lit(p.false_northing))
+    rho2 = xs * xs + ys * ys
+    theta = F.atan2(xs, ys)
+    q = (F.lit(c) - rho2 * F.lit(n * n / (p.a * p.a))) / F.lit(n)
+    beta = F.asin(F.least(F.greatest(q / F.lit(q_pole), F.lit(-1.0)), F.lit(1.0)))
+    phi = (
+        beta
+        + F.lit(e2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040) * F.sin(F.lit(2.0) * beta)
+        + F.lit(23 * e4 / 360 + 251 * e6 / 3780) * F.sin(F.lit(4.0) * beta)
+        + F.lit(761 * e6 / 45360) * F.sin(F.lit(6.0) * beta)
+    )
+    lon = F.lit(p.lon0) + F.degrees(theta / F.lit(n))
+    wrapped = F.lit(180.0) - F.pmod(F.lit(180.0) - lon, F.lit(360.0))
+    return wrapped, F.degrees(phi)
+
+
+# Mean Earth radius in kilometres (IUGG), for great-circle distances.
+EARTH_RADIUS_KM = 6371.0088
+
+
+def haversine_km(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Great-circle distance in kilometres between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dphi = p2 - p1
+    dlmb = F.radians(lon2) - F.radians(lon1)
+    h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))

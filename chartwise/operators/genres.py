@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartwise.functions.text import NICHE_FAMILIES, POLISH_KEEP, genre_family
 from chartwise.operators.common import percent, top_n
+from chartwise.operators.filters import filter_min_share
 
 # Families studied for audio profiles in addition to the twenty with most tracks.
 STUDIED_FAMILIES = (
@@ -86,7 +87,7 @@ def genre_share(genre_weekly: DataFrame, keep: Sequence[str] = (), above: float
     )
     total = per.agg(F.sum("streams")).scalar()
     shares = per.select("family", "streams", percent(F.col("streams"), total).alias("percent"))
-    return shares.where(F.col("percent") > F.lit(above))
+    return filter_min_share(shares, above)
 
 
 def genre_share_trend(genre_weekly: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartwise.functions.geo import EPSG_3310, AlbersParams, albers_xy
+from chartwise.functions.geo import EPSG_3310, AlbersParams, albers_inverse, albers_xy, haversine_km
 
 
 def project_vertices(vertices: DataFrame, params: AlbersParams = EPSG_3310) -> DataFrame:
@@ -62,15 +62,31 @@ def country_centroids(vertices: DataFrame, params: AlbersParams = EPSG_3310) ->
     )
 
 
-def country_distances(centroids: DataFrame) -> DataFrame:
-    """Planar kilometres between the centroids of every ordered pair of countries.
+def country_distances(centroids: DataFrame, metric: str = "planar", params: AlbersParams = EPSG_3310) -> DataFrame:
+    """Kilometres between the centroids of every ordered pair of countries.
 
-    The centroid table has one row per country, so it is broadcast and joined
-    to itself; pairs at distance 0 are dropped.
+    ``metric="planar"`` measures straight lines in the projected plane;
+    ``metric="haversine"`` maps each centroid back to longitude and latitude
+    and measures the great circle, which stays true far from the projection's
+    standard parallels. The centroid table has one row per country, so it is
+    broadcast and joined to itself; pairs at distance 0 are dropped.
     """
-    a = centroids.select(F.col("country_code").alias("country_a"), F.col("x_m").alias("xa"), F.col("y_m").alias("ya"))
-    b = centroids.select(F.col("country_code").alias("country_b"), F.col("x_m").alias("xb"), F.col("y_m").alias("yb"))
-    d = F.sqrt((F.col("xa") - F.col("xb")) ** 2 + (F.col("ya") - F.col("yb")) ** 2) / F.lit(1000.0)
+    if metric == "planar":
+        a = centroids.select(
+            F.col("country_code").alias("country_a"), F.col("x_m").alias("xa"), F.col("y_m").alias("ya")
+        )
+        b = centroids.select(
+            F.col("country_code").alias("country_b"), F.col("x_m").alias("xb"), F.col("y_m").alias("yb")
+        )
+        d = F.sqrt((F.col("xa") - F.col("xb")) ** 2 + (F.col("ya") - F.col("yb")) ** 2) / F.lit(1000.0)
+    elif metric == "haversine":
+        lon, lat = albers_inverse(F.col("x_m"), F.col("y_m"), params)
+        geo = centroids.select("country_code", lon.alias("lon"), lat.alias("lat"))
+        a = geo.select(F.col("country_code").alias("country_a"), F.col("lon").alias("xa"), F.col("lat").alias("ya"))
+        b = geo.select(F.col("country_code").alias("country_b"), F.col("lon").alias("xb"), F.col("lat").alias("yb"))
+        d = haversine_km(F.col("xa"), F.col("ya"), F.col("xb"), F.col("yb"))
+    else:
+        raise ValueError(f"unknown metric {metric!r}")
     return (
         a.join(F.broadcast(b), F.col("country_a") != F.col("country_b"), "inner")
         .select("country_a", "country_b", d.alias("distance_km"))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.operators import compaction, discovery, metadata
+from chartwise.operators import compaction, discovery, filters, metadata
 from chartwise.plans.ingest import (
     CHART_LANDING_SCAN_SQL,
     CLEAN_CHART_SQL,
@@ -205,7 +205,7 @@ def chart_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def chart_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """A Bernoulli sample of the clean chart: each row kept with probability ``fraction``."""
-    return clean_chart(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
+    return filters.sample_rows(clean_chart(spark, root), fraction, seed)
 
 
 def full_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

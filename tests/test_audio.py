@@ -120,3 +120,29 @@ def test_projection_origin(spark):
     r = df.select(x.alias("x"), y.alias("y")).first()
     assert r.x == pytest.approx(0.0, abs=1e-6)
     assert r.y == pytest.approx(EPSG_3310.false_northing, abs=1e-3)
+
+
+def test_projection_round_trip(spark):
+    from chartwise.functions.geo import albers_inverse
+
+    pts = [(19.0, 52.0), (-99.0, 40.0), (138.0, 36.0), (-53.0, -11.0), (17.0, -22.0), (-120.0, 37.0)]
+    df = spark.createDataFrame(pts, "lon double, lat double")
+    x, y = albers_xy(F.col("lon"), F.col("lat"))
+    lon2, lat2 = albers_inverse(x, y)
+    for r in df.select("lon", "lat", lon2.alias("lon2"), lat2.alias("lat2")).collect():
+        assert r.lon2 == pytest.approx(r.lon, abs=1e-7)
+        assert r.lat2 == pytest.approx(r.lat, abs=1e-6)
+
+
+def test_haversine_distances(spark, root):
+    from chartwise.operators import geography as geo_ops
+    from chartwise.sources import tables
+
+    centroids = geo_ops.country_centroids(tables.borders(spark, root))
+    planar = {(r.country_a, r.country_b): r.distance_km for r in geo_ops.country_distances(centroids).collect()}
+    sphere = {(r.country_a, r.country_b): r.distance_km
+              for r in geo_ops.country_distances(centroids, metric="haversine").collect()}
+    assert set(planar) == set(sphere)
+    for k, km in sphere.items():
+        assert 0 < km <= math.pi * 6371.0088 + 1e-6
+        assert km == pytest.approx(sphere[(k[1], k[0])])
