@@ -114,3 +114,24 @@ def test_flatten_handles_broken_feature_bodies(spark):
     for r in flat.values():
         assert r.release_year == 1999 and r.artist_id == "a1" and r.explicit is True
         assert r.danceability is None and r.key is None
+
+
+def test_full_refresh_writes_every_table(spark, small_root, tmp_path):
+    out = str(tmp_path / "refresh")
+    counts = {r.table: r.rows for r in col.full_refresh(spark, small_root, out).collect()}
+    assert set(counts) == {
+        "offered_charts", "missing_charts", "chart", "chart_rejects", "metadata_gaps", "tracks", "artists",
+    }
+    assert counts["chart"] == ingest.clean_chart(spark, small_root).count()
+    assert counts["tracks"] == col.merged_tracks(spark, small_root).count()
+
+
+def test_compaction_honours_file_count_and_replaces(spark, small_root, tmp_path):
+    import glob
+
+    out = str(tmp_path / "compacted")
+    first = sorted(ingest.compact_charts(spark, small_root, out, files=3).collect())
+    assert len(glob.glob(out + "/chart/*.parquet")) <= 3
+    again = ingest.compact_charts(spark, small_root, out, files=2)
+    assert first == sorted(again.collect())
+    assert len(glob.glob(out + "/chart/*.parquet")) <= 2
