@@ -190,6 +190,11 @@ def compact_charts(spark: SparkSession, root: str, out_dir: str, files: int | No
     return spark.read.schema(CHART).parquet(chart_path)
 
 
+def read_compacted_chart(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The chart table written by ``compact_charts`` under ``out_dir``."""
+    return spark.read.schema(CHART).parquet(os.path.join(out_dir, "chart"))
+
+
 def chart_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Compact landed chart rows to the clean chart table in a new run folder."""
     return compact_charts(spark, root, run_dir(spark, "chart_compaction"))
