@@ -90,6 +90,15 @@ def _with_week_total(chart: DataFrame) -> DataFrame:
     return chart.withColumn("_total", F.sum("streams").over(w))
 
 
+def chart_weights(chart: DataFrame) -> DataFrame:
+    """Chart rows with ``streams_total`` of their country-week and ``factor`` =
+    streams / streams_total (NULL when the total is NULL or 0)."""
+    rows = _with_week_total(chart)
+    return rows.withColumn("factor", ratio(F.col("streams"), F.col("_total"))).withColumnRenamed(
+        "_total", "streams_total"
+    )
+
+
 def features_by_popularity(chart: DataFrame, tracks: DataFrame, weighted: bool = True) -> DataFrame:
     """Mean attribute values per track popularity over stream-weighted contributions.
 

@@ -90,15 +90,22 @@ def genre_share(genre_weekly: DataFrame, keep: Sequence[str] = (), above: float
     return filter_min_share(shares, above)
 
 
-def genre_share_trend(genre_weekly: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each family's percent of a week's known-genre streams."""
+def genre_share_trend(
+    genre_weekly: DataFrame, keep: Sequence[str] = (), families: Sequence[str] | None = None
+) -> DataFrame:
+    """Each family's percent of a week's known-genre streams.
+
+    ``families`` keeps only those families, after the percent is taken, so
+    the filter does not change the denominator.
+    """
     per = genre_weekly.groupBy("week", genre_family("genre", keep).alias("family")).agg(
         F.sum("streams").alias("streams")
     )
     w = Window.partitionBy("week")  # the families of one week
-    return per.select(
+    trend = per.select(
         "week", "family", "streams", percent(F.col("streams"), F.sum("streams").over(w)).alias("percent")
     )
+    return trend if families is None else trend.where(F.col("family").isin(list(families)))
 
 
 def genre_artist_totals(genre_weekly: DataFrame, families: Sequence[str] = NICHE_FAMILIES) -> DataFrame:

@@ -222,6 +222,17 @@ def compacted_artists(spark: SparkSession, root: str) -> DataFrame:
     return ops.compact_artists(tables.landed_artists(spark, root))
 
 
+def compact_metadata(spark: SparkSession, root: str, out_dir: str, files: int | None = None) -> tuple[str, str]:
+    """Write the compacted tracks and artists tables under ``out_dir`` (replacing
+    them), optionally as ``files`` files each; return both paths."""
+    paths = []
+    for name, table in (("tracks", compacted_tracks(spark, root)), ("artists", compacted_artists(spark, root))):
+        path = os.path.join(out_dir, name)
+        (table.repartition(files) if files else table).write.mode("overwrite").parquet(path)
+        paths.append(path)
+    return paths[0], paths[1]
+
+
 def track_metadata_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Write the typed tracks table, one row per track, and return it."""
     out = run_dir(spark, "tracks")

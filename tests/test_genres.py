@@ -79,3 +79,14 @@ def test_approx_median_is_within_rank_error(spark, root):
         lo = max(1, int(n / 2 - slack))
         hi = min(n, int(n / 2 + slack) + 1)
         assert vs[lo - 1] <= r.approx_median <= vs[hi - 1]
+
+
+def test_trend_family_filter_keeps_denominator(spark, root):
+    from chartwise.operators import genres as ops
+
+    weekly = g.genre_artist_weekly(spark, root)
+    whole = {(r.week, r.family): r.percent for r in ops.genre_share_trend(weekly).collect()}
+    some = ops.genre_share_trend(weekly, families=["pop", "rap"]).collect()
+    assert some and all(r.family in ("pop", "rap") for r in some)
+    for r in some:
+        assert r.percent == whole[(r.week, r.family)]

@@ -112,3 +112,22 @@ def test_zscore_similarity_is_symmetric_and_bounded(spark, root):
     for (a, b), s in got.items():
         assert -1 - 1e-12 <= s <= 1 + 1e-12
         assert s == pytest.approx(got[(b, a)])
+
+
+def test_chart_weights_sum_to_one(spark, root):
+    from chartwise.plans import ingest
+
+    weights = audio.chart_weights(ingest.clean_chart(spark, root))
+    sums = weights.groupBy("country", "week").agg({"factor": "sum"}).collect()
+    assert sums
+    for r in sums:
+        if r[2] is not None:
+            assert r[2] == pytest.approx(1.0)
+
+
+def test_compact_metadata_writes_both(spark, small_root, tmp_path):
+    from chartwise.plans import ingest
+
+    tracks, artists = ingest.compact_metadata(spark, small_root, str(tmp_path / "meta"), files=2)
+    assert spark.read.parquet(tracks).count() == ingest.compacted_tracks(spark, small_root).count()
+    assert spark.read.parquet(artists).count() == ingest.compacted_artists(spark, small_root).count()
