@@ -37,3 +37,42 @@ def artist_catalog_reach(chart: DataFrame) -> DataFrame:
         F.count_distinct("week").alias("weeks"),
         F.sum("streams").alias("streams"),
     )
+
+
+def artist_country_debuts(chart: DataFrame) -> DataFrame:
+    """Per artist and country: the first chart week and the best position that week.
+
+    One aggregate (minimum of week then position) per artist and country,
+    combined on the map side, so an artist with many rows never gathers in
+    one task.
+    """
+    firsts = chart.groupBy("artist", "country").agg(F.min(F.struct("week", "position")).alias("_d"))
+    return firsts.select("artist", "country", F.col("_d.week").alias("first_week"), F.col("_d.position").alias("first_position"))
+
+
+def weekly_turnover(chart: DataFrame, days: int = 7) -> DataFrame:
+    """Per country and week: positions, positions held by tracks that were not in
+    that country's chart ``days`` earlier, and their percent.
+
+    A week with no chart ``days`` earlier counts every track as new. The
+    previous week is found by an equi-join on (country, track, week - days),
+    keyed by track, so no group grows with the data.
+    """
+    rows = chart.where(F.col("track_id").isNotNull()).select("country", "week", "track_id")
+    previous = rows.select(
+        "country", "track_id", F.date_add("week", days).alias("week")
+    ).distinct()
+    flagged = chart.select("country", "week", "track_id").join(
+        previous.withColumn("_seen", F.lit(True)), ["country", "track_id", "week"], "left"
+    )
+    per = flagged.groupBy("country", "week").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count_if(F.col("_seen").isNull()).alias("new_positions"),
+    )
+    return per.select(
+        "country",
+        "week",
+        "positions",
+        "new_positions",
+        (F.lit(100.0) * F.col("new_positions") / F.col("positions")).alias("new_percent"),
+    )

@@ -39,3 +39,30 @@ def chart_depth(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_catalog_reach(spark: SparkSession, root: str) -> DataFrame:
     return quality.artist_catalog_reach(clean_chart(spark, root))
+
+
+ARTIST_COUNTRY_DEBUTS_SQL = f"""
+WITH c AS ({CLEAN_CHART_SQL})
+SELECT artist, country, min(week) AS first_week, arg_min(position, (week, position)) AS first_position
+FROM c GROUP BY artist, country
+"""
+
+WEEKLY_TURNOVER_SQL = f"""
+WITH c AS ({CLEAN_CHART_SQL}),
+prev AS (SELECT DISTINCT country, track_id, week + INTERVAL 7 DAY AS week FROM c WHERE track_id IS NOT NULL),
+f AS (
+  SELECT c.country, c.week, p.track_id IS NOT NULL AS seen
+  FROM c LEFT JOIN prev p ON c.country = p.country AND c.track_id = p.track_id AND c.week = CAST(p.week AS DATE)
+)
+SELECT country, week, count(*) AS positions, count(*) FILTER (WHERE NOT seen) AS new_positions,
+  100.0::DOUBLE * count(*) FILTER (WHERE NOT seen) / count(*) AS new_percent
+FROM f GROUP BY country, week
+"""
+
+
+def artist_country_debuts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.artist_country_debuts(clean_chart(spark, root))
+
+
+def weekly_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return quality.weekly_turnover(clean_chart(spark, root))

@@ -11,6 +11,8 @@ CASES = [
     (q.reject_summary, q.REJECT_SUMMARY_SQL),
     (q.chart_depth, q.CHART_DEPTH_SQL),
     (q.artist_catalog_reach, q.ARTIST_CATALOG_REACH_SQL),
+    (q.artist_country_debuts, q.ARTIST_COUNTRY_DEBUTS_SQL),
+    (q.weekly_turnover, q.WEEKLY_TURNOVER_SQL),
 ]
 IDS = [j.__name__ for j, _ in CASES]
 
@@ -28,3 +30,20 @@ def test_matches_sql_on_odd_rows(spark, odd_root, duck_odd, job, sql):
 def test_depth_counts_gaps(spark, odd_root):
     rows = q.chart_depth(spark, odd_root).collect()
     assert rows and all(r.missing_positions >= 0 for r in rows)
+
+
+def test_turnover_on_made_up_weeks(spark):
+    import datetime as dt
+
+    from chartwise.operators import quality
+    from chartwise.sources.schemas import CHART
+
+    # Made-up chart: week 2 keeps one of two tracks; week 4 follows a gap.
+    d1, d2, d4 = dt.date(2020, 1, 3), dt.date(2020, 1, 10), dt.date(2020, 1, 24)
+    rows = [
+        ("pl", d1, 1, "A", "a", "t1", 5), ("pl", d1, 2, "B", "b", "t2", 4),
+        ("pl", d2, 1, "B", "b", "t2", 6), ("pl", d2, 2, "C", "c", "t3", 3),
+        ("pl", d4, 1, "B", "b", "t2", 2),
+    ]
+    got = {r.week: (r.positions, r.new_positions) for r in quality.weekly_turnover(spark.createDataFrame(rows, CHART)).collect()}
+    assert got == {d1: (2, 2), d2: (2, 1), d4: (1, 1)}
