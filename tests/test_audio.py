@@ -55,6 +55,7 @@ def test_similarity_is_symmetric_and_bounded(spark, root):
 
 
 def test_cosine_edge_cases(spark):
+    # Made-up vectors: parallel, zero, with a NULL, and scaled.
     df = spark.createDataFrame(
         [(1.0, 0.0, 2.0, 0.0), (0.0, 0.0, 1.0, 1.0), (None, 1.0, 1.0, 1.0), (3.0, 4.0, 6.0, 8.0)],
         "a1 double, a2 double, b1 double, b2 double",
@@ -115,6 +116,7 @@ def test_distances_symmetric(spark, root):
 
 
 def test_projection_origin(spark):
+    # The projection's own origin, a made-up single vertex.
     df = spark.createDataFrame([(-120.0, 0.0)], "lon double, lat double")
     x, y = albers_xy(F.col("lon"), F.col("lat"), EPSG_3310)
     r = df.select(x.alias("x"), y.alias("y")).first()
@@ -125,6 +127,7 @@ def test_projection_origin(spark):
 def test_projection_round_trip(spark):
     from chartwise.functions.geo import albers_inverse
 
+    # Made-up points spread over several continents and both hemispheres.
     pts = [(19.0, 52.0), (-99.0, 40.0), (138.0, 36.0), (-53.0, -11.0), (17.0, -22.0), (-120.0, 37.0)]
     df = spark.createDataFrame(pts, "lon double, lat double")
     x, y = albers_xy(F.col("lon"), F.col("lat"))

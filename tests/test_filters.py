@@ -30,6 +30,7 @@ def test_filter_chart(spark):
 
 
 def test_release_years_and_genres(spark):
+    # Made-up release years and genres, including unknown year 0 and NULLs.
     df = spark.createDataFrame(
         [(0, "pop"), (None, "rock"), (1975, None), (1978, "polish alternative rap"), (2001, "dance pop")],
         "release_year int, genre string",
@@ -41,6 +42,7 @@ def test_release_years_and_genres(spark):
 
 
 def test_pairs_shares_calendar(spark):
+    # Made-up country pairs and family shares.
     pairs = spark.createDataFrame([("PL", "DE"), ("DE", "PL"), ("PL", "PL")], "country_a string, country_b string")
     assert filters.filter_pairs(pairs).count() == 2
     assert [(r.country_a, r.country_b) for r in filters.filter_pairs(pairs, unordered=True).collect()] == [("PL", "DE")]

@@ -42,6 +42,7 @@ def test_matches_sql_on_odd_rows(spark, odd_root, duck_odd, job, sql):
 
 
 def test_genre_family_examples(spark):
+    # Made-up genre names covering keyword order, case and the local exemption.
     rows = [("indie rock",), ("trap latino",), ("dance pop",), ("polish alternative rap",), ("Metal",), ("k-pop",), ("kwaito",)]
     df = spark.createDataFrame(rows, "genre string")
     got = {
