@@ -74,3 +74,13 @@ def test_pair_jobs_join_only_bounded_tables(spark, small_root):
     text = plan_text(audio.country_similarity(spark, small_root))
     assert "BroadcastNestedLoopJoin" in text  # the per-country profile table, broadcast
     assert "CartesianProduct" not in text
+
+
+def test_top_k_per_group_is_cut_before_the_shuffle(spark, small_root):
+    text = plan_text(charts.top_artists_by_continent(spark, small_root))
+    assert "WindowGroupLimit" in text
+
+
+def test_latest_delivery_needs_no_window_on_files(spark, small_root):
+    text = plan_text(compaction.latest_deliveries(tables.chart_rows(spark, small_root)))
+    assert "Window" not in text
