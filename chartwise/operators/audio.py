@@ -45,13 +45,15 @@ def weighted_features(chart: DataFrame, tracks: DataFrame, renormalize: bool = F
     One aggregate per country-week: the total of all streams and, per feature,
     the sum of streams times the feature over rows that have it. By default
     the divisor is every stream of the week, so rows without metadata pull
-    values toward zero; ``renormalize=True`` divides by the streams of the
-    rows that carry the feature instead.
+    values toward zero (a week where no row has the feature gets 0; NULL only
+    when the week's total is NULL or 0); ``renormalize=True`` divides by the
+    streams of the rows that carry the feature instead.
     """
     rows = with_features(chart, tracks)
     aggs = [F.expr("sum(streams) AS _total")]
     for f in FEATURES:
-        aggs.append(F.expr(f"sum(CAST(streams AS DOUBLE) * CAST({f} AS DOUBLE)) AS _s_{f}"))
+        # A sum over no rows is 0: a week whose rows all lack the feature scores 0.
+        aggs.append(F.expr(f"coalesce(sum(CAST(streams AS DOUBLE) * CAST({f} AS DOUBLE)), 0.0D) AS _s_{f}"))
         if renormalize:
             aggs.append(F.expr(f"sum(CASE WHEN {f} IS NOT NULL THEN CAST(streams AS DOUBLE) END) AS _w_{f}"))
     sums = rows.groupBy("country", "week").agg(*aggs)

@@ -30,7 +30,7 @@ WITH {_CT},
 r AS (SELECT c.country, c.week, c.streams, {", ".join("t." + f for f in FEATURES)}
       FROM chart c LEFT JOIN tr t ON c.track_id = t.track_id)
 SELECT country, week, {", ".join(
-    f"CASE WHEN CAST(sum(streams) AS DOUBLE) <> 0 THEN sum(CAST(streams AS DOUBLE) * CAST({f} AS DOUBLE))"
+    f"CASE WHEN CAST(sum(streams) AS DOUBLE) <> 0 THEN coalesce(sum(CAST(streams AS DOUBLE) * CAST({f} AS DOUBLE)), 0)"
     f" / CAST(sum(streams) AS DOUBLE) END AS {f}" for f in FEATURES)}
 FROM r GROUP BY country, week
 """

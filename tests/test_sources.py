@@ -131,3 +131,13 @@ def test_compact_metadata_writes_both(spark, small_root, tmp_path):
     tracks, artists = ingest.compact_metadata(spark, small_root, str(tmp_path / "meta"), files=2)
     assert spark.read.parquet(tracks).count() == ingest.compacted_tracks(spark, small_root).count()
     assert spark.read.parquet(artists).count() == ingest.compacted_artists(spark, small_root).count()
+
+
+def test_featureless_week_scores_zero(spark):
+    # Made-up chart whose only track has no metadata.
+    d = dt.date(2020, 1, 3)
+    chart = spark.createDataFrame([("pl", d, 1, "A", "a", "none", 70)], CHART)
+    tracks = spark.createDataFrame([_track("t1", 0.8)], TRACK)
+    row = audio.weighted_features(chart, tracks).first()
+    assert row.energy == 0.0 and row.tempo == 0.0
+    assert audio.weighted_features(chart, tracks, renormalize=True).first().energy is None
