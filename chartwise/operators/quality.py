@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwise.operators.compaction import file_country
@@ -76,3 +76,21 @@ def weekly_turnover(chart: DataFrame, days: int = 7) -> DataFrame:
         "new_positions",
         (F.lit(100.0) * F.col("new_positions") / F.col("positions")).alias("new_percent"),
     )
+
+
+def artist_market_spread(chart: DataFrame) -> DataFrame:
+    """For each artist, the order in which countries first charted them and the
+    days since the previous new market (NULL for the first).
+
+    Built on ``artist_country_debuts``; the ordering window spans one artist's
+    countries, a group bounded by the number of countries.
+    """
+    debuts = artist_country_debuts(chart)
+    w = Window.partitionBy("artist").orderBy("first_week", "country")
+    return debuts.select(
+        "artist",
+        "country",
+        "first_week",
+        F.row_number().over(w).alias("market_order"),
+        F.datediff("first_week", F.lag("first_week").over(w)).alias("days_since_previous"),
+    )

@@ -60,6 +60,20 @@ FROM f GROUP BY country, week
 """
 
 
+ARTIST_MARKET_SPREAD_SQL = f"""
+WITH d AS ({ARTIST_COUNTRY_DEBUTS_SQL})
+SELECT artist, country, first_week,
+  CAST(row_number() OVER (PARTITION BY artist ORDER BY first_week, country) AS INTEGER) AS market_order,
+  CAST(first_week - lag(first_week) OVER (PARTITION BY artist ORDER BY first_week, country) AS INTEGER)
+    AS days_since_previous
+FROM d
+"""
+
+
+def artist_market_spread(spark: SparkSession, root: str) -> DataFrame:
+    return quality.artist_market_spread(clean_chart(spark, root))
+
+
 def artist_country_debuts(spark: SparkSession, root: str) -> DataFrame:
     return quality.artist_country_debuts(clean_chart(spark, root))
 

@@ -13,6 +13,7 @@ CASES = [
     (q.artist_catalog_reach, q.ARTIST_CATALOG_REACH_SQL),
     (q.artist_country_debuts, q.ARTIST_COUNTRY_DEBUTS_SQL),
     (q.weekly_turnover, q.WEEKLY_TURNOVER_SQL),
+    (q.artist_market_spread, q.ARTIST_MARKET_SPREAD_SQL),
 ]
 IDS = [j.__name__ for j, _ in CASES]
 
