@@ -94,3 +94,29 @@ def artist_market_spread(chart: DataFrame) -> DataFrame:
         F.row_number().over(w).alias("market_order"),
         F.datediff("first_week", F.lag("first_week").over(w)).alias("days_since_previous"),
     )
+
+
+def track_longevity(chart: DataFrame, days: int = 7) -> DataFrame:
+    """Per track and country: debut week, weeks charted and the longest run of
+    consecutive chart weeks (weeks ``days`` apart).
+
+    Runs are found as gaps and islands: a week's index minus its rank within
+    the track's weeks is constant along a run. Both windows span one track's
+    weeks in one country, a group bounded by the number of chart weeks.
+    """
+    weeks = chart.where(F.col("track_id").isNotNull()).select("track_id", "country", "week").distinct()
+    w = Window.partitionBy("track_id", "country").orderBy("week")
+    islands = weeks.select(
+        "track_id",
+        "country",
+        "week",
+        (F.floor(F.datediff("week", F.lit("2000-01-07").cast("date")) / F.lit(days)) - F.row_number().over(w)).alias("_run"),
+    )
+    runs = islands.groupBy("track_id", "country", "_run").agg(
+        F.min("week").alias("_start"), F.count(F.lit(1)).alias("_length")
+    )
+    return runs.groupBy("track_id", "country").agg(
+        F.min("_start").alias("debut_week"),
+        F.sum("_length").alias("weeks"),
+        F.max("_length").alias("longest_run"),
+    )

@@ -70,6 +70,26 @@ FROM d
 """
 
 
+TRACK_LONGEVITY_SQL = f"""
+WITH c AS ({CLEAN_CHART_SQL}),
+w AS (SELECT DISTINCT track_id, country, week FROM c WHERE track_id IS NOT NULL),
+i AS (
+  SELECT track_id, country, week,
+    CAST(floor((week - DATE '2000-01-07') / 7) AS BIGINT)
+      - row_number() OVER (PARTITION BY track_id, country ORDER BY week) AS run
+  FROM w
+),
+r AS (SELECT track_id, country, run, min(week) AS start, count(*) AS length FROM i GROUP BY 1, 2, 3)
+SELECT track_id, country, min(start) AS debut_week, CAST(sum(length) AS BIGINT) AS weeks,
+  max(length) AS longest_run
+FROM r GROUP BY track_id, country
+"""
+
+
+def track_longevity(spark: SparkSession, root: str) -> DataFrame:
+    return quality.track_longevity(clean_chart(spark, root))
+
+
 def artist_market_spread(spark: SparkSession, root: str) -> DataFrame:
     return quality.artist_market_spread(clean_chart(spark, root))
 

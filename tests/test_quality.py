@@ -14,6 +14,7 @@ CASES = [
     (q.artist_country_debuts, q.ARTIST_COUNTRY_DEBUTS_SQL),
     (q.weekly_turnover, q.WEEKLY_TURNOVER_SQL),
     (q.artist_market_spread, q.ARTIST_MARKET_SPREAD_SQL),
+    (q.track_longevity, q.TRACK_LONGEVITY_SQL),
 ]
 IDS = [j.__name__ for j, _ in CASES]
 
@@ -48,3 +49,16 @@ def test_turnover_on_made_up_weeks(spark):
     ]
     got = {r.week: (r.positions, r.new_positions) for r in quality.weekly_turnover(spark.createDataFrame(rows, CHART)).collect()}
     assert got == {d1: (2, 2), d2: (2, 1), d4: (1, 1)}
+
+
+def test_longevity_runs_on_made_up_weeks(spark):
+    import datetime as dt
+
+    from chartwise.operators import quality
+    from chartwise.sources.schemas import CHART
+
+    # Made-up chart: a track charts three weeks in a row, drops out, returns once.
+    weeks = [dt.date(2020, 1, 3) + dt.timedelta(days=7 * i) for i in (0, 1, 2, 5)]
+    rows = [("pl", w, 1, "A", "a", "t1", 1) for w in weeks]
+    got = quality.track_longevity(spark.createDataFrame(rows, CHART)).first()
+    assert (got.debut_week, got.weeks, got.longest_run) == (weeks[0], 4, 3)
