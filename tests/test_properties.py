@@ -84,3 +84,36 @@ def test_compaction_ignores_copies(spark, rows, copies):
     many = spark.createDataFrame(landed * copies, LANDED_CHART).repartition(3)
     assert sorted(compaction.clean_chart(many).collect()) == once
     assert len(once) == len(rows)
+
+
+FRAGMENTS = ["alternative", "metal", "dance", "pop", "jazz", "rock", "hip hop", "rap", "r&b", "soul", "reggae",
+             "punk", "classical", "indie", "folk", "house", "polish", "latin", "k-", "Trap", "POP", "nu"]
+
+
+def _expected_family(genre: str, keep: tuple[str, ...]) -> str:
+    from chartwise.functions.text import GENRE_KEYWORDS
+
+    low = genre.lower()
+    if any(k in low for k in keep):
+        return genre
+    found = [kw for kw in GENRE_KEYWORDS if kw in low]
+    return found[-1] if found else genre
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=3).map(" ".join), min_size=1, max_size=12))
+def test_genre_family_matches_keyword_rule(spark, genres):
+    from chartwise.functions.text import POLISH_KEEP, genre_family
+
+    # Made-up genre names assembled from keyword fragments.
+    df = spark.createDataFrame([(g,) for g in genres], "genre string")
+    rows = df.select(
+        "genre",
+        genre_family("genre").alias("f"),
+        genre_family("genre", POLISH_KEEP).alias("f_pl"),
+        genre_family(F.col("genre")).alias("f_col"),
+        genre_family(F.col("genre"), POLISH_KEEP).alias("f_pl_col"),
+    ).collect()
+    for r in rows:
+        assert r.f == r.f_col == _expected_family(r.genre, ())
+        assert r.f_pl == r.f_pl_col == _expected_family(r.genre, POLISH_KEEP)
