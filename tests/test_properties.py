@@ -117,3 +117,24 @@ def test_genre_family_matches_keyword_rule(spark, genres):
     for r in rows:
         assert r.f == r.f_col == _expected_family(r.genre, ())
         assert r.f_pl == r.f_pl_col == _expected_family(r.genre, POLISH_KEEP)
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(0, 3)), st.sampled_from(["x", "y", None])),
+        min_size=1,
+        max_size=20,
+    ),
+    st.integers(min_value=1, max_value=5),
+)
+def test_pick_one_per_key_ignores_order(spark, rows, parts):
+    # Made-up keyed rows with ties and NULLs in the preference column.
+    df = spark.createDataFrame(rows, "id string, popularity int, name string")
+    once = sorted(compaction.pick_one_per_key(df, "id", ("popularity", True)).collect())
+    shuffled = df.repartition(parts).sortWithinPartitions(F.rand(3))
+    assert sorted(compaction.pick_one_per_key(shuffled, "id", ("popularity", True)).collect()) == once
+    assert len(once) == len({r[0] for r in rows})
+    for r in once:
+        pops = [p for i, p, _ in rows if i == r.id and p is not None]
+        assert r.popularity == (max(pops) if pops else None)
