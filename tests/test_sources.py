@@ -141,3 +141,16 @@ def test_featureless_week_scores_zero(spark):
     row = audio.weighted_features(chart, tracks).first()
     assert row.energy == 0.0 and row.tempo == 0.0
     assert audio.weighted_features(chart, tracks, renormalize=True).first().energy is None
+
+
+def test_user_counts_csv(spark, tmp_path):
+    from chartwise.operators import trends
+
+    # Made-up quarterly counts in millions, one quarter without a premium count.
+    path = tmp_path / "users.csv"
+    path.write_text("date;mau;mau_premium\n2016-12-31;155.8;60.7\n2017-03-31;168.0;\n", encoding="utf-8")
+    users = landing.scan_user_counts_csv(spark, str(path))
+    got = {r.date: r for r in trends.user_metrics(users).collect()}
+    assert got[dt.date(2016, 12, 31)].mau == pytest.approx(155_800_000.0)
+    assert got[dt.date(2016, 12, 31)].premium_percent == pytest.approx(100 * 60.7 / 155.8)
+    assert got[dt.date(2017, 3, 31)].mau_premium is None and got[dt.date(2017, 3, 31)].premium_percent is None
