@@ -73,3 +73,55 @@ def test_tied_leaders_all_count(spark):
     ]
     leaders = rankings.weekly_leaders(rankings.artist_weekly_share(_chart(spark, rows), "pl"))
     assert {r.artist: r.weeks_led for r in leaders.collect()} == {"A": 2, "B": 1}
+
+
+def _tracks(spark, rows):
+    from chartwise.sources.schemas import TRACK
+
+    out = []
+    for track_id, album, release_date, year in rows:
+        values = dict.fromkeys(TRACK.fieldNames())
+        values.update(track_id=track_id, artist_id="r", album_name=album, release_date=release_date,
+                      release_year=year, duration_ms=1, explicit=False, popularity=10)
+        out.append(tuple(values[n] for n in TRACK.fieldNames()))
+    return spark.createDataFrame(out, TRACK)
+
+
+def test_old_albums_merge_editions(spark):
+    from chartwise.operators import eras
+
+    # Made-up week in range: two editions of one 1970s album outstream a third album.
+    week = dt.date(2019, 3, 1)
+    chart = _chart(spark, [
+        ("pl", week, 1, "Band", "x", "t1", 40), ("pl", week, 2, "Band", "y", "t2", 30),
+        ("pl", week, 3, "Other", "z", "t3", 60), ("pl", week, 4, "New", "n", "t4", 999),
+    ])
+    tracks = _tracks(spark, [("t1", "Hits (Deluxe)", "1975", 1975), ("t2", "Hits (Remastered)", "1975", 1975),
+                             ("t3", "Solo", "1979-01", 1979), ("t4", "Fresh", "2018", 2018)])
+    got = [(r.rank, r.artist, r.album, r.streams) for r in eras.top_albums_by_week(chart, tracks).collect()]
+    assert got == [(1, "Band", "Hits", 70), (2, "Other", "Solo", 60)]
+
+
+def test_debut_can_precede_release(spark):
+    from chartwise.operators import lifecycle
+
+    # Made-up track that charts five days before its stated release date.
+    chart = _chart(spark, [("pl", dt.date(2020, 1, 3), 7, "A", "a", "t1", 5), ("pl", dt.date(2020, 1, 10), 3, "A", "a", "t1", 5)])
+    tracks = _tracks(spark, [("t1", "X", "2020-01-08", 2020)])
+    r = lifecycle.time_to_chart(chart, tracks).first()
+    assert (r.debut_week, r.debut_position, r.days_to_chart) == (dt.date(2020, 1, 3), 7, -5)
+    top = lifecycle.time_to_top(chart, tracks, rank=5).first()
+    assert (top.top_week, top.days_from_debut, top.days_from_release) == (dt.date(2020, 1, 10), 7, 2)
+
+
+def test_seasons_run_july_to_june(spark):
+    from chartwise.operators import seasonal
+
+    # Made-up seasonal song charting in December 2019 and in June 2020 (the same season).
+    chart = _chart(spark, [
+        ("pl", dt.date(2019, 12, 6), 1, "S", "Jingle", "t1", 9), ("de", dt.date(2019, 12, 6), 2, "S", "Jingle", "t1", 9),
+        ("pl", dt.date(2020, 6, 26), 5, "S", "Jingle", "t1", 1), ("pl", dt.date(2020, 7, 3), 5, "S", "Jingle", "t1", 1),
+    ])
+    songs = spark.createDataFrame([("Jingle", "S")], "track_name string, artist string")
+    got = sorted((r.season, r.first_week, r.countries) for r in seasonal.season_onset(chart, songs).collect())
+    assert got == [(2019, dt.date(2019, 12, 6), 2), (2020, dt.date(2020, 7, 3), 1)]
