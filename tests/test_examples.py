@@ -125,3 +125,22 @@ def test_seasons_run_july_to_june(spark):
     songs = spark.createDataFrame([("Jingle", "S")], "track_name string, artist string")
     got = sorted((r.season, r.first_week, r.countries) for r in seasonal.season_onset(chart, songs).collect())
     assert got == [(2019, dt.date(2019, 12, 6), 2), (2020, dt.date(2020, 7, 3), 1)]
+
+
+def test_weeks_take_the_latest_quarter_on_or_before(spark):
+    from chartwise.operators import trends
+
+    # Made-up quarterly users and weekly totals around two quarter ends.
+    users = spark.createDataFrame(
+        [(dt.date(2017, 3, 31), 168.0, 66.1), (dt.date(2017, 6, 30), 182.4, None)], "date date, mau double, mau_premium double"
+    )
+    weekly = spark.createDataFrame(
+        [(dt.date(2017, 3, 24), 1), (dt.date(2017, 3, 31), 2), (dt.date(2017, 6, 23), 3), (dt.date(2017, 7, 7), 4)],
+        "week date, streams bigint",
+    )
+    got = {r.week: r for r in trends.streams_vs_users(weekly, trends.user_metrics(users)).collect()}
+    assert got[dt.date(2017, 3, 24)].quarter_date is None
+    assert got[dt.date(2017, 3, 31)].quarter_date == dt.date(2017, 3, 31)
+    assert got[dt.date(2017, 6, 23)].mau == pytest.approx(168_000_000.0)
+    assert got[dt.date(2017, 7, 7)].quarter_date == dt.date(2017, 6, 30)
+    assert got[dt.date(2017, 7, 7)].premium_percent is None
