@@ -144,3 +144,17 @@ def test_weeks_take_the_latest_quarter_on_or_before(spark):
     assert got[dt.date(2017, 6, 23)].mau == pytest.approx(168_000_000.0)
     assert got[dt.date(2017, 7, 7)].quarter_date == dt.date(2017, 6, 30)
     assert got[dt.date(2017, 7, 7)].premium_percent is None
+
+
+def test_overlap_and_number_one_share(spark):
+    # Made-up charts: A leads globally and in Poland, B only abroad, C only in Poland.
+    rows = [
+        ("pl", W1, 1, "A", "a", "1", 50), ("pl", W1, 2, "C", "c", "3", 40), ("de", W1, 1, "B", "b", "2", 80),
+        ("pl", W2, 1, "C", "c", "3", 45), ("pl", W2, 2, "A", "a", "1", 44), ("de", W2, 1, "B", "b", "2", 70),
+    ]
+    chart = _chart(spark, rows)
+    overlap = {r.artist: r for r in rankings.global_local_overlap(chart, "pl", n=2).collect()}
+    assert set(overlap) == {"A"}  # global top two: B, A; Polish top two: A, C
+    assert overlap["A"].global_rank == 2 and overlap["A"].local_rank == 1
+    share = {r.artist: (r.weeks, r.percent) for r in rankings.number_one_share(chart, "pl").collect()}
+    assert share == {"A": (1, pytest.approx(50.0)), "C": (1, pytest.approx(50.0))}
