@@ -93,3 +93,24 @@ def test_duck_views_cover_tables(odd_root):
     con = duck_views(odd_root)
     names = {r[0] for r in con.execute("SELECT table_name FROM information_schema.tables").fetchall()}
     assert {"chart_rows", "tracks", "artists", "countries", "borders"} <= names
+
+
+def test_landing_scan_names_without_parts(spark):
+    # Made-up landed rows of oddly named files.
+    import datetime as dt
+
+    from chartwise.sources.schemas import LANDED_CHART
+
+    t = dt.datetime(2020, 1, 4)
+    rows = [
+        ("1", "S", "A", "5", "u", "i", "pl", "2020-01-03", "pl_2020-01-03--2020-01-10", t),
+        ("1", "S", "A", "5", "u", "i", "pl", "2020-01-03", "nounderscore.csv", t),
+        ("x", None, None, None, None, None, None, None, "de_not-a-date.csv", t),
+    ]
+    scan = {r.file_name: r for r in ops.landing_scan(spark.createDataFrame(rows, LANDED_CHART)).collect()}
+    a = scan["pl_2020-01-03--2020-01-10"]
+    assert (a.country, a.period, a.week.isoformat(), a.status) == ("pl", "2020-01-03--2020-01-10", "2020-01-03", "ok")
+    b = scan["nounderscore.csv"]
+    assert b.country == "nounderscore.csv" and b.period is None and b.week is None
+    c = scan["de_not-a-date.csv"]
+    assert (c.country, c.period, c.week, c.usable, c.status) == ("de", "not-a-date", None, 0, "reject")
