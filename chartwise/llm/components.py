@@ -35,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     NULL ends are ignored; a node linked only with itself is its own component.
     """
     seen = None
-    current = links.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a IS NOT NULL AND b IS NOT NULL").distinct()
+    current = links.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a IS NOT NULL AND b IS NOT NULL")
+    current = stored(current.distinct(), "components")
     while True:
         both = current.union(current.select("b", "a")).toDF("a", "b")
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))

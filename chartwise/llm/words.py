@@ -139,5 +139,16 @@ def shingles(found: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
 
 def grouped_sets(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of each text, ascending, and where each text's begin."""
-    sets = [np.unique(values[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-    return np.concatenate(sets) if sets else values, np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
+    values = sort_each(values, first)
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    new[first[:-1][np.diff(first) > 0]] = True
+    return values[new], np.concatenate([[0], np.cumsum(new)])[first]
+
+
+def sort_each(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A copy of ``values`` in which each text's own are sorted."""
+    values = values.copy()
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+        values[a:b].sort()
+    return values
