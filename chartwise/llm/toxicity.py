@@ -25,7 +25,7 @@ FEATURES = 1 << 18
 #: Bytes of the beginnings, which inflected and compound forms of a word have in common.
 STEMS = (4, 6)
 #: Labelled documents per label (toxic, harmless) that the model is fitted on, at most.
-PER_LABEL = 6000
+PER_LABEL = 3000
 #: Chance that a harmless text is labelled toxic.
 WRONG_LABEL = 0.03
 #: A word can offend if so many different sentences of toxic documents have it, and so many times as many per document as in harmless ones.
@@ -41,7 +41,7 @@ SENTENCE_END[[ord(c) for c in ".!?\n"]] = True
 
 def word_features(data: np.ndarray, found: Words) -> np.ndarray:
     """For each word a row of features: the word itself and each of its proper beginnings."""
-    out = np.zeros((len(found.hashes), 1 + len(STEMS)), np.int64)
+    out = np.zeros((len(found.hashes), 1 + len(STEMS)), np.int32)
     out[:, 0] = found.hashes % np.uint64(FEATURES - 1) + np.uint64(1)
     stem = np.zeros(len(found.hashes), np.uint64)
     for k in range(max(STEMS)):
@@ -75,7 +75,7 @@ class Sentences:
         once = np.zeros(len(self.first), dtype=bool)
         once[own[np.unique(content[own], return_index=True)[1]]] = True
         there = once[self.sentence]
-        pairs = np.unique(self.sentence[there, None] * FEATURES + self.feature[there])
+        pairs = np.unique(self.sentence[there, None].astype(np.int64) * FEATURES + self.feature[there])
         return np.bincount(pairs % FEATURES, minlength=FEATURES) * (np.arange(FEATURES) > 0)
 
     def logits(self, weights: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwise.llm.storage import stored
 from chartwise.llm.tables import read_table
 
 #: (host, beginning of the path, verdict)
@@ -90,7 +91,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     shapes = ruled.groupBy("host", F.col("_segments").alias("segments")).agg(
         F.count("*").alias("pages"), F.count("_label").alias("labelled"), F.count_if("_label").alias("blocked")
     )
-    placed = path_templates(shapes).withColumn("parent", F.regexp_replace("template", "/[^/]*$", ""))
+    placed = stored(path_templates(stored(shapes, "url-shapes")), "url-templates").withColumn("parent", F.regexp_replace("template", "/[^/]*$", ""))
     sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
     branches = placed.groupBy("host", "parent", "template").agg(*sums)
     siblings = branches.groupBy("host", "parent").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
