@@ -25,7 +25,7 @@ FEATURES = 1 << 18
 #: Bytes of the beginnings, which inflected and compound forms of a word have in common.
 STEMS = (4, 6)
 #: Labelled documents per label (toxic, harmless) that the model is fitted on, at most.
-PER_LABEL = 3000
+PER_LABEL = 2000
 #: Chance that a harmless text is labelled toxic.
 WRONG_LABEL = 0.03
 #: A word can offend if so many different sentences of toxic documents have it, and so many times as many per document as in harmless ones.
