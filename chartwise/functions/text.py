@@ -93,7 +93,7 @@ def release_era(year: Column | str, cutoff: int = 2016) -> Column:
 def track_id_from_url(url: Column | str, prefix: str = TRACK_URL_PREFIX) -> Column:
     """Strip the literal track-URL prefix; other strings pass through."""
     u = _col(url)
-    return F.when(u.startswith(prefix), F.substring(u, len(prefix) + 1, 1 << 30)).otherwise(u)
+    return F.when(u.startswith(prefix), F.substr(u, F.lit(len(prefix) + 1))).otherwise(u)
 
 
 def is_blank(c: Column | str) -> Column:

@@ -30,7 +30,7 @@ REJECT_BAD_POSITION = "bad_position"
 REJECT_BLANK_NAME = "blank_name"
 REJECT_DUPLICATE_POSITION = "duplicate_position"
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def latest_deliveries(
@@ -68,9 +68,9 @@ def latest_deliveries(
 
 
 # The chart columns of a landed row, as SQL over the landed-row columns.
-_POSITION_INT_SQL = "CASE WHEN position RLIKE '^[0-9]+$' THEN try_cast(position AS INT) END"
-_WEEK_SQL = "CASE WHEN date RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' THEN try_to_date(date, 'yyyy-MM-dd') END"
-_STREAMS_INT_SQL = "CASE WHEN streams RLIKE '^[0-9]+$' THEN try_cast(streams AS BIGINT) END"
+_POSITION_INT_SQL = "CASE WHEN position RLIKE '^[0-9]+\\\\z' THEN try_cast(position AS INT) END"
+_WEEK_SQL = "CASE WHEN date RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}\\\\z' THEN try_to_date(date, 'yyyy-MM-dd') END"
+_STREAMS_INT_SQL = "CASE WHEN streams RLIKE '^[0-9]+\\\\z' THEN try_cast(streams AS BIGINT) END"
 _REASON_SQL = (
     f"CASE WHEN country IS NULL OR length(country) <> 2 THEN '{REJECT_NOT_COUNTRY}' "
     f"WHEN ({_POSITION_INT_SQL}) IS NULL OR ({_WEEK_SQL}) IS NULL THEN '{REJECT_BAD_POSITION}' "
@@ -162,7 +162,7 @@ def file_period(file_name: Column | str = "file_name") -> Column:
     """Period label of a chart file name: after the first '_', without a final '.csv'."""
     f = F.col(file_name) if isinstance(file_name, str) else file_name
     after = F.when(F.instr(f, "_") > 0, F.regexp_extract(f, r"(?s)^[^_]*_(.*)$", 1))
-    return F.regexp_replace(after, r"\.csv$", "")
+    return F.regexp_replace(after, r"\.csv\z", "")
 
 
 def landing_scan(raw: DataFrame) -> DataFrame:

@@ -29,4 +29,5 @@ def write_chart_csv(chart: DataFrame, path: str) -> None:
 
 def read_chart_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read chart CSV files written by ``write_chart_csv`` with the chart's types."""
-    return spark.read.schema(CHART).options(**_OPTIONS).option("multiLine", "true").csv(path)
+    # Only a field without quotes is NULL; no text equals this marker, so "" stays an empty text.
+    return spark.read.schema(CHART).options(**_OPTIONS).options(multiLine="true", nullValue="\x00").csv(path)
