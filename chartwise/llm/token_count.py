@@ -25,7 +25,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: A space that ends no run of white space always begins a new piece.
 SINGLE_SPACE = regex.compile(r"(?<!\s) ")
 BLANKS = "\t\n\v\f\r \x1c\x1d\x1e\x1f"
-WIDE_BLANKS = "\x85\xa0                　"
+WIDE_BLANKS = "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 #: Counts kept per task; beyond, they start anew.
 REMEMBERED = 400_000
 
