@@ -5,13 +5,13 @@ file may land twice identically, be re-delivered later with revised numbers,
 or land as an HTML error page. The clean chart keeps, for each file, only the
 rows of its latest delivery, once each, then validates and types them.
 
-Shuffle plan of the clean chart: exact copies collapse in an aggregate that
-combines on the map side, so a file delivered many times never crowds one
-task; each file's latest landing time is a one-row-per-file aggregate joined
-back (broadcast by AQE when small); a last exchange keyed by the chart key
-(by file and line for rejected rows) guarantees one row per key. A file holds
-at most a few hundred distinct rows per delivery and a chart key one row, so
-no exchange can form a hot group however artists are spread.
+Shuffle plan of the clean chart: each file's latest landing time is a
+one-row-per-file aggregate joined back (broadcast by AQE when small); one
+exchange by the chart key then keeps one row per key, after every map task has
+cut its own rows to one per key, so a file delivered many times never crowds
+one task. Where rejected rows are wanted as well, exact copies collapse in an
+aggregate first and rejected rows are keyed by file and line. No exchange can
+form a hot group however artists are spread.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ REJECT_DUPLICATE_POSITION = "duplicate_position"
 
 _DIGITS = r"^[0-9]+\z"
 
+_CHART_SQL = (
+    "country", "week", "position_int AS position", "artist", "track_name", "track_id", "streams_int AS streams"
+)
+
 
 def latest_deliveries(
     raw: DataFrame,
@@ -52,6 +56,12 @@ def latest_deliveries(
     the filters reach the Parquet scan and skip row groups of other countries
     and weeks.
     """
+    return _of_latest_delivery(_selected(raw, countries, weeks).dropDuplicates(), raw)
+
+
+def _selected(
+    raw: DataFrame, countries: Sequence[str] | None, weeks: tuple[str | None, str | None] | None
+) -> DataFrame:
     rows = raw
     if countries is not None:
         rows = rows.where(F.col("country").isin(list(countries)))
@@ -62,9 +72,12 @@ def latest_deliveries(
             rows = rows.where(F.col("date") >= F.lit(start))
         if end is not None:
             rows = rows.where(F.col("date") <= F.lit(end))
-    distinct_rows = rows.dropDuplicates()
+    return rows
+
+
+def _of_latest_delivery(rows: DataFrame, raw: DataFrame) -> DataFrame:
     latest = raw.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    return distinct_rows.join(latest, ["file_name", "landed_at"], "left_semi")
+    return rows.join(latest, ["file_name", "landed_at"], "left_semi")
 
 
 # The chart columns of a landed row, as SQL over the landed-row columns.
@@ -83,6 +96,16 @@ _KEY_ORDER_SQL = (
 )
 
 
+def reject_reason() -> Column:
+    """Why a landed row can't be in the chart on its own account; NULL for a valid row."""
+    return F.expr(_REASON_SQL)
+
+
+def row_week() -> Column:
+    """The week in a landed row's own date; NULL when it isn't a valid ISO date."""
+    return F.expr(_WEEK_SQL)
+
+
 def flag_chart_rows(
     raw: DataFrame,
     countries: Sequence[str] | None = None,
@@ -122,9 +145,7 @@ def flag_chart_rows(
 
 def chart_from_flagged(flagged: DataFrame) -> DataFrame:
     """The clean chart columns of the rows that passed every rule."""
-    return flagged.where("reason IS NULL").selectExpr(
-        "country", "week", "position_int AS position", "artist", "track_name", "track_id", "streams_int AS streams"
-    )
+    return flagged.where("reason IS NULL").selectExpr(*_CHART_SQL)
 
 
 def rejects_from_flagged(flagged: DataFrame) -> DataFrame:
@@ -143,8 +164,22 @@ def clean_chart(
 
     With ``countries`` or ``weeks`` it returns just those rows of the clean
     chart, reading only them.
+
+    Gives the same rows as the unflagged ones of ``flag_chart_rows`` with one
+    shuffle of whole rows less: keeping the first row of each chart key removes
+    exact copies too. Each map task cuts its rows to one per key before that
+    shuffle, and filters on country, week or position move below it.
     """
-    return chart_from_flagged(flag_chart_rows(raw, countries, weeks))
+    typed = _selected(raw, countries, weeks).selectExpr(
+        "*",
+        f"{_REASON_SQL} AS reason",
+        f"{_WEEK_SQL} AS week",
+        f"{_POSITION_INT_SQL} AS position_int",
+        f"{_STREAMS_INT_SQL} AS streams_int",
+    )
+    valid = _of_latest_delivery(typed.where("reason IS NULL").drop("reason"), raw)
+    first = f"row_number() OVER (PARTITION BY country, week, position_int ORDER BY {_KEY_ORDER_SQL})"
+    return valid.selectExpr("*", f"{first} AS _rank").where("_rank = 1").selectExpr(*_CHART_SQL)
 
 
 def chart_rejects(raw: DataFrame) -> DataFrame:

@@ -84,3 +84,17 @@ def test_top_k_per_group_is_cut_before_the_shuffle(spark, small_root):
 def test_latest_delivery_needs_no_window_on_files(spark, small_root):
     text = plan_text(compaction.latest_deliveries(tables.chart_rows(spark, small_root)))
     assert "Window" not in text
+
+
+def test_clean_chart_shuffles_whole_rows_once_and_cuts_them_before(spark, small_root):
+    text = plan_text(compaction.clean_chart(tables.chart_rows(spark, small_root)))
+    tree = text.split("\n\n")[0]
+    assert tree.count("WindowGroupLimit") == 2
+    # One exchange of rows by chart key, one of (file name, landing time) for the latest delivery.
+    assert tree.count("- Exchange (") == 2
+
+
+def test_position_filter_moves_below_the_chart_shuffle(spark, small_root):
+    chart = compaction.clean_chart(tables.chart_rows(spark, small_root)).where("position = 1")
+    above, below = plan_text(chart).split("WindowGroupLimit", 1)
+    assert "try_cast(position" in below and "as int) = 1" in below
