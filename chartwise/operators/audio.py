@@ -124,6 +124,24 @@ def features_by_popularity(chart: DataFrame, tracks: DataFrame, weighted: bool =
     )
 
 
+def song_streams_by_popularity(chart: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Charted tracks per popularity score, with the sum and mean of their own total streams.
+
+    Tracks without metadata form the NULL group; tracks without any counted
+    streams count as tracks only.
+    """
+    totals = chart.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.sum("streams").alias("_total"))
+    return (
+        totals.join(tracks.select("track_id", "popularity"), "track_id", "left")
+        .groupBy("popularity")
+        .agg(
+            F.count(F.lit(1)).alias("tracks"),
+            F.sum("_total").alias("streams"),
+            F.avg(F.col("_total").cast("double")).alias("mean_streams"),
+        )
+    )
+
+
 def streams_by_popularity(chart: DataFrame, tracks: DataFrame, measure: str = "chart_total") -> DataFrame:
     """Mean streams per track popularity score; rows without metadata form the NULL group.
 

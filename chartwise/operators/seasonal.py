@@ -53,6 +53,24 @@ def seasonal_tracks(month_shares: DataFrame, month: int = 12, min_percent: float
     return top_n(qualifying, n, order).select("rank", "track_name", "artist", "total", "december_percent")
 
 
+def seasonal_artists(month_shares: DataFrame, month: int = 12, min_percent: float = 50.0) -> DataFrame:
+    """Artists of songs with at least ``min_percent`` of their streams in ``month``, by those streams.
+
+    Every such artist is returned. The ranks come from one ordered window over
+    one row per seasonal artist, a small part of all artists.
+    """
+    songs = (
+        month_shares.where((F.col("month") == month) & (F.col("percent") >= min_percent))
+        .select("track_name", "artist", "month_streams", "total")
+        .distinct()
+    )
+    artists = songs.groupBy("artist").agg(
+        F.count(F.lit(1)).alias("songs"), F.sum("month_streams").alias("december_streams"), F.sum("total").alias("total")
+    )
+    order = Window.orderBy(F.col("december_streams").desc(), F.col("artist").asc())
+    return artists.select(F.row_number().over(order).alias("rank"), "artist", "songs", "december_streams", "total")
+
+
 def seasonal_curve(
     month_shares: DataFrame,
     seasonal: DataFrame,

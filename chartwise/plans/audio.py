@@ -195,6 +195,13 @@ SELECT names.attribute, coalesce(count(v.x), 0) AS n, regr_slope(v.y, v.x) AS sl
 FROM names LEFT JOIN v ON names.attribute = v.attribute GROUP BY names.attribute
 """
 
+SONG_STREAMS_BY_POPULARITY_SQL = f"""
+WITH chart AS ({CLEAN_CHART_SQL}), tr AS ({COMPACTED_TRACKS_SQL}),
+s AS (SELECT track_id, sum(streams) AS total FROM chart WHERE track_id IS NOT NULL GROUP BY track_id)
+SELECT tr.popularity, count(*) AS tracks, CAST(sum(total) AS BIGINT) AS streams, avg(CAST(total AS DOUBLE)) AS mean_streams
+FROM s LEFT JOIN tr ON s.track_id = tr.track_id GROUP BY tr.popularity
+"""
+
 STREAMS_BY_POPULARITY_SQL = f"""
 WITH {_CT},
 c AS (SELECT *, sum(streams) OVER (PARTITION BY country, week) AS total FROM chart)
@@ -299,6 +306,11 @@ def popularity_trend_lines(spark: SparkSession, root: str) -> DataFrame:
     return stat_ops.trend_lines(features_by_popularity(spark, root), "popularity", audio.POPULARITY_ATTRIBUTES)
 
 
+def song_streams_by_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks' popularity scores set against their own total streams."""
+    return audio.song_streams_by_popularity(clean_chart(spark, root), compacted_tracks(spark, root))
+
+
 def streams_by_popularity(spark: SparkSession, root: str) -> DataFrame:
     return audio.streams_by_popularity(clean_chart(spark, root), compacted_tracks(spark, root))
 

@@ -273,6 +273,29 @@ FROM d LEFT JOIN r ON d.track_id = r.track_id
 WHERE d.top_week IS NOT NULL
 """
 
+TIME_TO_TOP_BY_COUNTRY_SQL = f"""
+WITH t AS (
+  SELECT 1 AS top, * FROM ({TIME_TO_TOP_SQL})
+  UNION ALL
+  SELECT 5 AS top, * FROM ({TIME_TO_TOP_SQL.replace("position <= 1", "position <= 5")})
+)
+SELECT country, top, count(*) AS tracks, median(days_from_debut) AS median_days_from_debut,
+  median(days_from_release) AS median_days_from_release
+FROM t GROUP BY country, top
+"""
+
+COUNTRY_LEAD_LAG_SQL = f"""
+WITH chart AS ({CLEAN_CHART_SQL}),
+d AS (SELECT track_id, country, min(week) AS debut FROM chart WHERE track_id IS NOT NULL GROUP BY track_id, country),
+p AS (
+  SELECT a.country AS country_a, b.country AS country_b, date_diff('day', a.debut, b.debut) AS days
+  FROM d a JOIN d b ON a.track_id = b.track_id AND a.country <> b.country
+)
+SELECT country_a, country_b, count(*) AS tracks, median(days) / 7 AS median_lead_weeks,
+  count(*) FILTER (days > 0) AS a_first, count(*) FILTER (days < 0) AS b_first
+FROM p GROUP BY country_a, country_b
+"""
+
 RELEASE_TRAJECTORY_SQL = f"""
 WITH {CHART_CTE},
 top3 AS (SELECT artist FROM ({TOP_ARTISTS_IN_COUNTRY_SQL}) WHERE rank <= 3),
@@ -398,6 +421,16 @@ def time_to_top(spark: SparkSession, root: str, rank: int = 1) -> DataFrame:
     return lifecycle.time_to_top(clean_chart(spark, root), compacted_tracks(spark, root), rank)
 
 
+def time_to_top_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """How long tracks take to reach number one and the top five, compared by country."""
+    return lifecycle.time_to_top_by_country(clean_chart(spark, root), compacted_tracks(spark, root))
+
+
+def country_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Which markets chart common tracks first, for every ordered pair of countries."""
+    return lifecycle.country_lead_lag(clean_chart(spark, root))
+
+
 def release_trajectory(spark: SparkSession, root: str, country: str = "pl", artists: list[str] | None = None) -> DataFrame:
     chart = clean_chart(spark, root, [country])
     chosen = artists if artists is not None else rankings.top_artists(chart, 3, country)

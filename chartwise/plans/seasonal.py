@@ -38,6 +38,20 @@ SELECT * FROM (
 ) WHERE rank <= 20
 """
 
+SEASONAL_ARTISTS_SQL = f"""
+WITH s AS ({TRACK_MONTH_SHARE_SQL}),
+q AS (
+  SELECT track_name, artist, max(month_streams) AS month_streams, max(total) AS total FROM s
+  WHERE month = 12 AND percent >= 50 GROUP BY track_name, artist
+),
+a AS (
+  SELECT artist, count(*) AS songs, CAST(sum(month_streams) AS BIGINT) AS december_streams,
+    CAST(sum(total) AS BIGINT) AS total
+  FROM q GROUP BY artist
+)
+SELECT CAST(row_number() OVER (ORDER BY december_streams DESC, artist ASC) AS INTEGER) AS rank, * FROM a
+"""
+
 SEASONAL_CURVE_SQL = f"""
 WITH s AS ({TRACK_MONTH_SHARE_SQL}), t AS ({SEASONAL_TRACKS_SQL})
 SELECT track_name, artist, make_date(2020, month(week), day(week)) AS day, avg(CAST(streams AS DOUBLE)) AS streams
@@ -68,6 +82,11 @@ def seasonal_tracks(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return seasonal.seasonal_tracks(track_month_share(spark, root), n=n)
 
 
+def seasonal_artists(spark: SparkSession, root: str) -> DataFrame:
+    """The artists whose songs live off December, by their December streams."""
+    return seasonal.seasonal_artists(track_month_share(spark, root))
+
+
 def seasonal_curve(spark: SparkSession, root: str) -> DataFrame:
     shares = track_month_share(spark, root)
     return seasonal.seasonal_curve(shares, seasonal.seasonal_tracks(shares))

@@ -29,6 +29,7 @@ CASES = [
     (a.distance_similarity_histogram, a.DISTANCE_SIMILARITY_HISTOGRAM_SQL),
     (a.features_by_popularity, a.FEATURES_BY_POPULARITY_SQL),
     (a.popularity_trend_lines, a.POPULARITY_TREND_LINES_SQL),
+    (a.song_streams_by_popularity, a.SONG_STREAMS_BY_POPULARITY_SQL),
     (a.streams_by_popularity, a.STREAMS_BY_POPULARITY_SQL),
     (a.seasonal_feature_contrast, a.SEASONAL_FEATURE_CONTRAST_SQL),
 ]

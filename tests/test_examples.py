@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from chartwise.operators import concentration, genres, rankings
+from chartwise.operators import audio, concentration, genres, lifecycle, rankings, seasonal
 from chartwise.sources.schemas import CHART
 
 W1, W2 = dt.date(2020, 1, 3), dt.date(2020, 1, 10)
@@ -158,3 +158,50 @@ def test_overlap_and_number_one_share(spark):
     assert overlap["A"].global_rank == 2 and overlap["A"].local_rank == 1
     share = {r.artist: (r.weeks, r.percent) for r in rankings.number_one_share(chart, "pl").collect()}
     assert share == {"A": (1, pytest.approx(50.0)), "C": (1, pytest.approx(50.0))}
+
+
+def test_seasonal_artists_count_each_song_once(spark):
+    # Made-up songs: A has two December songs (one charted for two weeks) and one that isn't.
+    rows = [
+        (W1, "a", "A", 12, 50, 90, 100, 90.0), (W2, "a", "A", 12, 40, 90, 100, 90.0),
+        (W1, "b", "A", 12, 30, 30, 60, 50.0), (W1, "c", "A", 12, 49, 49, 100, 49.0), (W1, "d", "B", 12, 200, 200, 200, 100.0),
+    ]
+    shares = spark.createDataFrame(
+        rows,
+        "week date, track_name string, artist string, month int, streams bigint, month_streams bigint, total bigint,"
+        "percent double",
+    )
+    got = [tuple(r) for r in seasonal.seasonal_artists(shares).orderBy("rank").collect()]
+    assert got == [(1, "B", 1, 200, 200), (2, "A", 2, 120, 160)]
+
+
+def test_song_streams_by_popularity(spark):
+    # Made-up songs: two of popularity 40 with 30 and 10 streams, one uncounted, one without metadata.
+    chart = _chart(spark, [
+        ("pl", W1, 1, "A", "a", "1", 10), ("de", W2, 1, "A", "a", "1", 20), ("pl", W1, 2, "B", "b", "2", 10),
+        ("pl", W1, 3, "C", "c", "3", None), ("pl", W1, 4, "D", "d", "4", 7), ("pl", W1, 5, "E", "e", None, 9),
+    ])
+    tracks = spark.createDataFrame([("1", 40), ("2", 40), ("3", 50)], "track_id string, popularity int")
+    got = {tuple(r) for r in audio.song_streams_by_popularity(chart, tracks).collect()}
+    assert got == {(40, 2, 40, 20.0), (50, 1, None, None), (None, 1, 7, 7.0)}
+
+
+def test_time_to_top_by_country(spark):
+    # Made-up chart: x needs 7 days to reach number one, y starts there; z only reaches the top five.
+    chart = _chart(spark, [
+        ("pl", W1, 2, "A", "x", "x", 1), ("pl", W2, 1, "A", "x", "x", 1), ("pl", W1, 1, "A", "y", "y", 1),
+        ("pl", W1, 6, "A", "z", "z", 1), ("pl", W2, 5, "A", "z", "z", 1),
+    ])
+    tracks = spark.createDataFrame([("x", "2020-01-01", 2020)], "track_id string, release_date string, release_year int")
+    got = {tuple(r) for r in lifecycle.time_to_top_by_country(chart, tracks).collect()}
+    assert got == {("pl", 1, 2, 3.5, 9.0), ("pl", 5, 3, 0.0, 2.0)}
+
+
+def test_country_lead_lag(spark):
+    # Made-up debuts: Poland charts x a week before Germany; both chart y in the same week.
+    chart = _chart(spark, [
+        ("pl", W1, 1, "A", "x", "x", 1), ("de", W2, 1, "A", "x", "x", 1), ("de", W1, 2, "A", "y", "y", 1),
+        ("pl", W1, 2, "A", "y", "y", 1), ("fr", W1, 1, "A", "z", "z", 1),
+    ])
+    got = {tuple(r) for r in lifecycle.country_lead_lag(chart).collect()}
+    assert got == {("pl", "de", 2, 0.5, 1, 0), ("de", "pl", 2, -0.5, 0, 1)}

@@ -14,6 +14,7 @@ from tests.helpers import assert_same_rows
 CASES = [
     (s.track_month_share, s.TRACK_MONTH_SHARE_SQL),
     (s.seasonal_tracks, s.SEASONAL_TRACKS_SQL),
+    (s.seasonal_artists, s.SEASONAL_ARTISTS_SQL),
     (s.seasonal_curve, s.SEASONAL_CURVE_SQL),
     (s.season_onset, s.SEASON_ONSET_SQL),
 ]
