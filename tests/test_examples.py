@@ -6,8 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from chartwise.operators import audio, concentration, genres, lifecycle, rankings, seasonal
+from chartwise.operators import audio, concentration, discovery, genres, lifecycle, rankings, seasonal
 from chartwise.sources.schemas import CHART
 
 W1, W2 = dt.date(2020, 1, 3), dt.date(2020, 1, 10)
@@ -205,3 +206,15 @@ def test_country_lead_lag(spark):
     ])
     got = {tuple(r) for r in lifecycle.country_lead_lag(chart).collect()}
     assert got == {("pl", "de", 2, 0.5, 1, 0), ("de", "pl", 2, -0.5, 0, 1)}
+
+
+def test_selector_list_ends_with_its_div(spark):
+    # Made-up page: a nested list and a nested div inside the selector, and another list after it.
+    html = (
+        '<div data-type="country"><ul><li data-value="pl">Poland<ul><li data-value="de"></li></ul></li>'
+        '<li>no value</li><div><li data-value="fr"></li></div><li data-value="gb"></li></ul></div>'
+        '<ul><li data-value="xx"></li></ul><div data-type="country"><li data-value="yy"></li></div>'
+    )
+    pages = spark.createDataFrame([(html,), ("<p>empty</p>",), (None,)], "html string")
+    got = [r[0] for r in pages.select(discovery.selector_values(F.col("html"), "country")).collect()]
+    assert got == [["pl", "de", "fr", "gb"], [], None]
