@@ -104,8 +104,6 @@ def test_old_albums_merge_editions(spark):
 
 
 def test_debut_can_precede_release(spark):
-    from chartwise.operators import lifecycle
-
     # Made-up track that charts five days before its stated release date.
     chart = _chart(spark, [("pl", dt.date(2020, 1, 3), 7, "A", "a", "t1", 5), ("pl", dt.date(2020, 1, 10), 3, "A", "a", "t1", 5)])
     tracks = _tracks(spark, [("t1", "X", "2020-01-08", 2020)])

@@ -96,5 +96,5 @@ def test_clean_chart_shuffles_whole_rows_once_and_cuts_them_before(spark, small_
 
 def test_position_filter_moves_below_the_chart_shuffle(spark, small_root):
     chart = compaction.clean_chart(tables.chart_rows(spark, small_root)).where("position = 1")
-    above, below = plan_text(chart).split("WindowGroupLimit", 1)
+    below = plan_text(chart).split("WindowGroupLimit", 1)[1]
     assert "try_cast(position" in below and "as int) = 1" in below
