@@ -4,22 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Parts that the distinct values of a group are ranked in, one task each.
+PARTS = 32
 
-def mean_median(df: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
-    """Count, mean and exact median of ``value`` per group (non-NULL values only).
 
-    The exact median keeps each group's distinct values in a map while it
-    aggregates (combined on the map side); ``mean_approx_median`` bounds the
-    memory for very large groups.
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Count ``n``, ``mean`` and exact quantiles (linear interpolation) of ``value`` per group.
+
+    ``quantiles`` maps column names to shares, such as 0.5 for the median. NULL
+    values don't count; a group with no other has 0 and NULLs.
+
+    No task holds a group's values: equal values are counted first, then a small
+    sketch cuts each group's distinct values into parts of similar size, and ranks
+    continue from the exact counts of the parts before. The sketch's error only
+    moves work between tasks.
     """
-    return df.groupBy(*by).agg(
-        F.count(value).alias("n"),
-        F.avg(value).alias("mean"),
-        F.median(value).alias("median"),
+    counted = df.groupBy(F.struct(*by).alias("group"), F.col(value).cast("double").alias("value")).agg(
+        F.count(value).alias("copies")
     )
+    totals = counted.groupBy("group").agg(
+        F.sum("copies").alias("n"),
+        F.try_divide(F.sum(F.col("value") * F.col("copies")), F.sum("copies")).alias("mean"),
+        F.percentile_approx("value", [i / PARTS for i in range(1, PARTS)], 1000).alias("cuts"),
+    )
+    placed = counted.join(totals, "group").withColumn("part", F.expr("coalesce(size(filter(cuts, c -> c < value)), 0)")).drop("cuts")
+    earlier = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("group", "part").agg(F.sum("copies").alias("size"))
+    parts = parts.select("group", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("group", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.join(parts, ["group", "part"]).withColumn("end", F.col("before") + F.sum("copies").over(within))
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((F.col("end") - F.col("copies") <= rank) & (rank < F.col("end")), F.col("value")))
+
+    picks, results = [], []
+    for name, share in quantiles.items():
+        rank = F.lit(share) * (F.col("n") - 1)
+        picks += [at_rank(F.floor(rank)).alias(f"{name}_low"), at_rank(F.ceil(rank)).alias(f"{name}_high")]
+        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+        results.append((low + (rank - F.floor(rank)) * (high - low)).alias(name))
+    found = ranked.groupBy("group").agg(F.max("n").alias("n"), F.max("mean").alias("mean"), *picks)
+    return found.select("group.*", "n", "mean", *results)
+
+
+def mean_median(df: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
+    """Count, mean and exact median of ``value`` per group (non-NULL values only)."""
+    return exact_quantiles(df, by, value, {"median": 0.5})
 
 
 def mean_approx_median(df: DataFrame, by: Sequence[str], value: str = "value", accuracy: int = 10_000) -> DataFrame:
@@ -38,24 +71,13 @@ def mean_approx_median(df: DataFrame, by: Sequence[str], value: str = "value", a
 def box_stats(df: DataFrame, by: Sequence[str], value: str = "value") -> DataFrame:
     """Box-plot numbers per group: quartiles (linear interpolation), whiskers, outliers.
 
-    Quartiles come from one aggregate; the whiskers and the outlier count
-    need a second pass over the values with their group's fences. The fences
-    table has one row per group (groups are labels such as family and
-    attribute, or chart position), so it is broadcast to the values instead of
-    shuffling the values by a few hot group keys.
+    The whiskers and the outlier count need a second pass over the values with
+    their group's fences, one row per group. Spark broadcasts these when they
+    measure small, which spares shuffling the values by a few hot groups.
     """
     vals = df.where(F.col(value).isNotNull())
-    quart = vals.groupBy(*by).agg(
-        F.count(value).alias("n"),
-        F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    )
-    fences = quart.select(
-        *by,
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    ).withColumns(
+    quartiles = exact_quantiles(vals, by, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    fences = quartiles.drop("mean").withColumns(
         {
             "_lo": F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1")),
             "_hi": F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")),
@@ -64,7 +86,7 @@ def box_stats(df: DataFrame, by: Sequence[str], value: str = "value") -> DataFra
     v = F.col(value)
     whiskers = (
         vals.select(*by, value)
-        .join(F.broadcast(fences.select(*by, "_lo", "_hi")), list(by), "inner")
+        .join(fences.select(*by, "_lo", "_hi"), list(by), "inner")
         .groupBy(*by)
         .agg(
             F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),

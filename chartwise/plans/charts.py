@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartwise.operators import concentration, lifecycle, rankings, trends
+from chartwise.operators import concentration, lifecycle, overlap, rankings, trends
 from chartwise.plans.ingest import CLEAN_CHART_SQL, COMPACTED_TRACKS_SQL, clean_chart, compacted_tracks
 from chartwise.session import materialize
 from chartwise.sources import tables
@@ -296,6 +296,26 @@ SELECT country_a, country_b, count(*) AS tracks, median(days) / 7 AS median_lead
 FROM p GROUP BY country_a, country_b
 """
 
+COUNTRY_CHART_OVERLAP_SQL = f"""
+WITH c AS (SELECT DISTINCT country, week, track_id FROM ({CLEAN_CHART_SQL}) WHERE track_id IS NOT NULL),
+n AS (SELECT country, week, count(*) AS tracks FROM c GROUP BY country, week),
+m AS (
+  SELECT a.country AS country_a, b.country AS country_b, a.week, a.tracks + b.tracks AS tracks
+  FROM n a JOIN n b ON a.week = b.week AND a.country < b.country
+),
+s AS (
+  SELECT a.country AS country_a, b.country AS country_b, a.week, a.track_id
+  FROM c a JOIN c b ON a.week = b.week AND a.track_id = b.track_id AND a.country < b.country
+),
+w AS (SELECT country_a, country_b, week, count(*) AS shared FROM s GROUP BY country_a, country_b, week),
+t AS (SELECT country_a, country_b, count(DISTINCT track_id) AS shared_tracks FROM s GROUP BY country_a, country_b)
+SELECT country_a, country_b, count(*) AS weeks,
+  avg(100.0 * coalesce(shared, 0) / (tracks - coalesce(shared, 0))) AS mean_overlap,
+  coalesce(any_value(shared_tracks), 0) AS shared_tracks
+FROM m LEFT JOIN w USING (country_a, country_b, week) LEFT JOIN t USING (country_a, country_b)
+GROUP BY country_a, country_b
+"""
+
 RELEASE_TRAJECTORY_SQL = f"""
 WITH {CHART_CTE},
 top3 AS (SELECT artist FROM ({TOP_ARTISTS_IN_COUNTRY_SQL}) WHERE rank <= 3),
@@ -431,6 +451,12 @@ def country_lead_lag(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.country_lead_lag(clean_chart(spark, root))
 
 
+def country_chart_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many hits every two countries share, week by week."""
+    # The tracks' countries feed the sizes and the pairs: process the chart once.
+    return overlap.chart_overlap(materialize(overlap.track_countries(clean_chart(spark, root))))
+
+
 def release_trajectory(spark: SparkSession, root: str, country: str = "pl", artists: list[str] | None = None) -> DataFrame:
     chart = clean_chart(spark, root, [country])
     chosen = artists if artists is not None else rankings.top_artists(chart, 3, country)

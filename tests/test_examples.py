@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from chartwise.operators import audio, concentration, discovery, genres, lifecycle, rankings, seasonal
+from chartwise.operators import audio, concentration, discovery, genres, lifecycle, overlap, rankings, seasonal, stats
 from chartwise.sources.schemas import CHART
 
 W1, W2 = dt.date(2020, 1, 3), dt.date(2020, 1, 10)
@@ -216,3 +216,26 @@ def test_selector_list_ends_with_its_div(spark):
     pages = spark.createDataFrame([(html,), ("<p>empty</p>",), (None,)], "html string")
     got = [r[0] for r in pages.select(discovery.selector_values(F.col("html"), "country")).collect()]
     assert got == [["pl", "de", "fr", "gb"], [], None]
+
+
+def test_chart_overlap_of_two_countries(spark):
+    # Made-up charts: {x, y} and {y, z} share one of three tracks in the first week, none in the second.
+    chart = _chart(spark, [
+        ("pl", W1, 1, "A", "x", "x", 1), ("pl", W1, 2, "A", "y", "y", 1), ("pl", W1, 3, "A", "y", "y", 1),
+        ("de", W1, 1, "A", "y", "y", 1), ("de", W1, 2, "A", "z", "z", 1), ("pl", W2, 1, "A", "x", "x", 1),
+        ("de", W2, 1, "A", "z", "z", 1), ("fr", W2, 1, "A", "v", "v", 1), ("fr", W1, 1, "A", "x", None, 1),
+    ])
+    got = {tuple(r[:2]): tuple(r[2:]) for r in overlap.chart_overlap(overlap.track_countries(chart)).collect()}
+    assert got == {("de", "pl"): (2, pytest.approx(100 / 6), 1), ("de", "fr"): (1, 0.0, 0), ("fr", "pl"): (1, 0.0, 0)}
+
+
+def test_quantiles_of_groups_with_copies_and_gaps(spark):
+    # Made-up values: a long skewed group, one with copies, one of NULLs only and one without a name.
+    values = [("long", float(i * i)) for i in range(1001)] + [("copies", v) for v in (1.0, 1.0, 1.0, 4.0)]
+    values += [("none", None), (None, 2.0), (None, 3.0), (None, None)]
+    found = stats.exact_quantiles(spark.createDataFrame(values, "name string, v double"), ["name"], "v", {"q1": 0.25, "median": 0.5, "q9": 0.9})
+    got = {r[0]: tuple(r[1:]) for r in found.collect()}
+    assert got["long"] == (1001, pytest.approx(sum(i * i for i in range(1001)) / 1001), 62500.0, 250000.0, 810000.0)
+    assert got["copies"] == (4, 1.75, 1.0, 1.0, pytest.approx(3.1))
+    assert got["none"] == (0, None, None, None, None)
+    assert got[None] == (2, 2.5, 2.25, 2.5, pytest.approx(2.9))
