@@ -21,10 +21,11 @@ from chartwise.plans.ingest import (
     compacted_tracks,
     write_chart_tables,
 )
-from chartwise.session import run_dir
+from chartwise.session import run_dir, table_dir
 from chartwise.sources import tables
 from chartwise.sources.csv import read_chart_csv, write_chart_csv
 from chartwise.sources.schemas import ARTIST, TRACK
+from chartwise.sources.versions import replace_table
 
 # ---------------------------------------------------------------- results stated in SQL
 
@@ -168,23 +169,19 @@ def merged_artists(spark: SparkSession, root: str) -> DataFrame:
     return metadata.upsert(compacted_artists(spark, root), artist_responses(spark, root), "artist_id")
 
 
-def upsert_metadata(spark: SparkSession, root: str, out_dir: str) -> tuple[str, str]:
-    """Write the merged tracks and artists tables under ``out_dir``; return their paths.
+def upsert_metadata(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the merged tracks and artists tables under ``out_dir``; return both as written.
 
     Both merges start from the compacted landed files, so running the job again
-    rewrites the same tables.
+    gives the same tables.
     """
-    tracks_path = os.path.join(out_dir, "tracks")
-    artists_path = os.path.join(out_dir, "artists")
-    merged_tracks(spark, root).write.mode("overwrite").parquet(tracks_path)
-    merged_artists(spark, root).write.mode("overwrite").parquet(artists_path)
-    return tracks_path, artists_path
+    tracks = replace_table(merged_tracks(spark, root), os.path.join(out_dir, "tracks"))
+    return tracks, replace_table(merged_artists(spark, root), os.path.join(out_dir, "artists"))
 
 
 def track_metadata_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge flattened responses into the metadata tables by id; return the tracks table."""
-    tracks_path, _ = upsert_metadata(spark, root, run_dir(spark, "metadata_upsert"))
-    return spark.read.schema(TRACK).parquet(tracks_path)
+    return upsert_metadata(spark, root, table_dir(spark, "merged_metadata"))[0]
 
 
 def chart_discovery(spark: SparkSession, root: str) -> DataFrame:
@@ -215,30 +212,22 @@ def full_refresh(spark: SparkSession, root: str, out_dir: str | None = None) ->
     charts (with quarantine), list metadata gaps, flatten responses and rebuild
     the merged metadata tables. Each table lands under ``out_dir``.
     """
-    out = out_dir or run_dir(spark, "full_refresh")
-    paths: dict[str, str] = {}
+    out = out_dir or table_dir(spark, "full_refresh")
+    written: dict[str, DataFrame] = {}
 
-    paths["offered_charts"] = os.path.join(out, "offered_charts")
-    chart_discovery(spark, root).write.mode("overwrite").parquet(paths["offered_charts"])
-    paths["missing_charts"] = os.path.join(out, "missing_charts")
-    missing_charts(spark, root).write.mode("overwrite").parquet(paths["missing_charts"])
-
-    flagged = compaction.flag_chart_rows(tables.chart_rows(spark, root))
-    paths["chart"], paths["chart_rejects"] = write_chart_tables(flagged, out)
-
-    chart = spark.read.parquet(paths["chart"])
-    paths["metadata_gaps"] = os.path.join(out, "metadata_gaps")
-    metadata.missing_entities(chart, compacted_tracks(spark, root), compacted_artists(spark, root)).write.mode(
-        "overwrite"
-    ).parquet(paths["metadata_gaps"])
-
-    paths["tracks"], paths["artists"] = upsert_metadata(spark, root, out)
+    for name, table in (("offered_charts", chart_discovery(spark, root)), ("missing_charts", missing_charts(spark, root))):
+        written[name] = replace_table(table, os.path.join(out, name))
+    written["chart"], written["rejects"] = write_chart_tables(tables.chart_rows(spark, root), out)
+    gaps = metadata.missing_entities(written["chart"], compacted_tracks(spark, root), compacted_artists(spark, root))
+    written["metadata_gaps"] = replace_table(gaps, os.path.join(out, "metadata_gaps"))
+    written["tracks"], written["artists"] = upsert_metadata(spark, root, out)
 
+    labels = {"rejects": "chart_rejects"}
     counts = [
-        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.lit(p).alias("path"), "rows"
+        table.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(labels.get(name, name)).alias("table"), F.lit(os.path.join(out, name)).alias("path"), "rows"
         )
-        for name, p in paths.items()
+        for name, table in written.items()
     ]
     result = counts[0]
     for c in counts[1:]:

@@ -1,9 +1,9 @@
 """Ingest jobs: landed chart and metadata files to clean Parquet tables.
 
 Each job takes ``(spark, root)`` where ``root`` holds the landed tables. Jobs
-that produce a table write it under a fresh run folder in the shared
-checkpoint location and return the table read back, so the caller sees
-exactly what was stored. The ``*_SQL`` constants state the same results in
+that produce a table replace it at its stable place in the shared checkpoint
+location (see ``sources.versions``) and return the table read back, so the
+caller sees exactly what was stored. The ``*_SQL`` constants state the same results in
 plain SQL over the landed tables; the test suite checks the jobs against them.
 """
 
@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.operators import compaction as ops
 from chartwise.operators.metadata import missing_entities
-from chartwise.session import run_dir
+from chartwise.session import run_dir, table_dir
 from chartwise.sources import tables
 from chartwise.sources.schemas import CHART
+from chartwise.sources.versions import current_table, replace_table
 
 # ---------------------------------------------------------------- results stated in SQL
 
@@ -155,56 +155,39 @@ def clean_chart(
     return ops.clean_chart(tables.chart_rows(spark, root), countries, weeks)
 
 
-def write_chart_tables(flagged: DataFrame, out_dir: str, files: int | None = None) -> tuple[str, str]:
-    """Write the clean chart and its quarantine from flagged rows; return both paths.
+def write_chart_tables(raw: DataFrame, out_dir: str, files: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replace the clean chart and its quarantine under ``out_dir``; return both as written.
 
     The chart is range-partitioned and sorted by country and week, so Parquet
     row-group statistics let later country or date filters skip most files.
     """
-    chart_path = os.path.join(out_dir, "chart")
-    rejects_path = os.path.join(out_dir, "rejects")
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        chart = ops.chart_from_flagged(flagged)
-        ranged = (
-            chart.repartitionByRange(files, "country", "week")
-            if files
-            else chart.repartitionByRange("country", "week")
-        )
-        ranged.sortWithinPartitions("country", "week", "position").write.mode("overwrite").parquet(
-            chart_path
-        )
-        ops.rejects_from_flagged(flagged).write.mode("overwrite").parquet(rejects_path)
-    finally:
-        flagged.unpersist()
-    return chart_path, rejects_path
+    ranges = [files] if files else []
+    chart = ops.clean_chart(raw).repartitionByRange(*ranges, "country", "week")
+    written = replace_table(chart.sortWithinPartitions("country", "week", "position"), os.path.join(out_dir, "chart"))
+    return written, replace_table(ops.chart_rejects(raw), os.path.join(out_dir, "rejects"))
 
 
 def compact_charts(spark: SparkSession, root: str, out_dir: str, files: int | None = None) -> DataFrame:
-    """Compact the landed chart rows under ``root`` into ``out_dir``/chart (replacing it).
+    """Compact the landed chart rows under ``root`` into the table ``out_dir``/chart (replacing it).
 
-    Rejected rows go to ``out_dir``/rejects. Returns the written chart.
+    Rejected rows go to the table ``out_dir``/rejects. Returns the written chart.
     """
-    flagged = ops.flag_chart_rows(tables.chart_rows(spark, root))
-    chart_path, _ = write_chart_tables(flagged, out_dir, files)
-    return spark.read.schema(CHART).parquet(chart_path)
+    return write_chart_tables(tables.chart_rows(spark, root), out_dir, files)[0]
 
 
 def read_compacted_chart(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The chart table written by ``compact_charts`` under ``out_dir``."""
-    return spark.read.schema(CHART).parquet(os.path.join(out_dir, "chart"))
+    """The newest chart table written by ``compact_charts`` under ``out_dir``."""
+    return current_table(spark, os.path.join(out_dir, "chart"), CHART)
 
 
 def chart_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Compact landed chart rows to the clean chart table in a new run folder."""
-    return compact_charts(spark, root, run_dir(spark, "chart_compaction"))
+    """Compact landed chart rows to the clean chart table, replacing its previous version."""
+    return compact_charts(spark, root, table_dir(spark, "compacted"))
 
 
 def chart_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine the rejected rows of the latest deliveries and return them."""
-    out = run_dir(spark, "chart_rejects")
-    ops.chart_rejects(tables.chart_rows(spark, root)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return replace_table(ops.chart_rejects(tables.chart_rows(spark, root)), table_dir(spark, "chart_rejects"))
 
 
 def chart_landing_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -222,29 +205,26 @@ def compacted_artists(spark: SparkSession, root: str) -> DataFrame:
     return ops.compact_artists(tables.landed_artists(spark, root))
 
 
-def compact_metadata(spark: SparkSession, root: str, out_dir: str, files: int | None = None) -> tuple[str, str]:
-    """Write the compacted tracks and artists tables under ``out_dir`` (replacing
-    them), optionally as ``files`` files each; return both paths."""
-    paths = []
-    for name, table in (("tracks", compacted_tracks(spark, root)), ("artists", compacted_artists(spark, root))):
-        path = os.path.join(out_dir, name)
-        (table.repartition(files) if files else table).write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return paths[0], paths[1]
+def compact_metadata(
+    spark: SparkSession, root: str, out_dir: str, files: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the compacted tracks and artists tables under ``out_dir``,
+    optionally as ``files`` files each; return both as written."""
+    tracks, artists = (
+        replace_table(table.repartition(files) if files else table, os.path.join(out_dir, name))
+        for name, table in (("tracks", compacted_tracks(spark, root)), ("artists", compacted_artists(spark, root)))
+    )
+    return tracks, artists
 
 
 def track_metadata_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Write the typed tracks table, one row per track, and return it."""
-    out = run_dir(spark, "tracks")
-    compacted_tracks(spark, root).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Replace the typed tracks table, one row per track, and return it."""
+    return replace_table(compacted_tracks(spark, root), table_dir(spark, "tracks"))
 
 
 def artist_metadata_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Write the typed artists table, one row per artist, and return it."""
-    out = run_dir(spark, "artists")
-    compacted_artists(spark, root).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Replace the typed artists table, one row per artist, and return it."""
+    return replace_table(compacted_artists(spark, root), table_dir(spark, "artists"))
 
 
 def chart_track_worklist(spark: SparkSession, root: str) -> DataFrame:

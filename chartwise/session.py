@@ -75,10 +75,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "runs", job, uuid.uuid4().hex)
+    return os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex)
+
+
+def table_dir(spark: SparkSession, name: str) -> str:
+    """Where jobs keep the table ``name``: the same place for all sessions that set the same shared folder.
+
+    Spark gives each session a checkpoint folder of its own below the setting's.
+    """
+    base = spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark)
+    return os.path.join(base, "tables", name)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from chartwise.plans import collection as col
 from chartwise.plans import ingest
 from chartwise.sources.csv import read_chart_csv, write_chart_csv
 from chartwise.sources.schemas import API_RESPONSE, CHART, INDEX_PAGE
+from chartwise.sources.versions import current_table, replace_table
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -127,11 +128,22 @@ def test_full_refresh_writes_every_table(spark, small_root, tmp_path):
 
 
 def test_compaction_honours_file_count_and_replaces(spark, small_root, tmp_path):
-    import glob
-
     out = str(tmp_path / "compacted")
-    first = sorted(ingest.compact_charts(spark, small_root, out, files=3).collect())
-    assert len(glob.glob(out + "/chart/*.parquet")) <= 3
+    first = ingest.compact_charts(spark, small_root, out, files=3)
+    assert len(first.inputFiles()) <= 3
     again = ingest.compact_charts(spark, small_root, out, files=2)
-    assert first == sorted(again.collect())
-    assert len(glob.glob(out + "/chart/*.parquet")) <= 2
+    assert len(again.inputFiles()) <= 2
+    assert ingest.read_compacted_chart(spark, out).inputFiles() == again.inputFiles()
+    assert sorted(first.collect()) == sorted(again.collect())
+
+
+def test_a_failed_version_leaves_the_table_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "table")
+    with pytest.raises(FileNotFoundError):
+        current_table(spark, path)
+    for n in range(1, 12):
+        replace_table(spark.range(n), path)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        replace_table(spark.range(50).selectExpr("if(id = 49, raise_error('stopped on purpose'), id) AS id"), path)
+    assert current_table(spark, path).count() == 11
+    assert replace_table(spark.range(3), path).count() == current_table(spark, path).count() == 3

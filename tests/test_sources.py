@@ -129,8 +129,8 @@ def test_compact_metadata_writes_both(spark, small_root, tmp_path):
     from chartwise.plans import ingest
 
     tracks, artists = ingest.compact_metadata(spark, small_root, str(tmp_path / "meta"), files=2)
-    assert spark.read.parquet(tracks).count() == ingest.compacted_tracks(spark, small_root).count()
-    assert spark.read.parquet(artists).count() == ingest.compacted_artists(spark, small_root).count()
+    assert tracks.count() == ingest.compacted_tracks(spark, small_root).count()
+    assert artists.count() == ingest.compacted_artists(spark, small_root).count()
 
 
 def test_featureless_week_scores_zero(spark):
