@@ -66,6 +66,19 @@ def test_ngram_join_finds_the_groups_of_brute_force(spark, similar_texts, per_ta
     assert {r.doc_id: r.component_id for r in rows} == smallest_reachable([*sets], linked)
 
 
+def test_ngram_join_follows_chains_through_regions_larger_than_a_task(spark):
+    # Made-up copies of one text, each with another passage replaced: only those with nearly the same passage link.
+    pick = random.Random(4)
+    words = [f"w{i}" for i in range(204)]
+    places = [pick.randrange(184) for _ in range(400)]
+    texts = {i: " ".join(words[:at] + [f"n{i}x{k}" for k in range(21)] + words[at + 21 :]) for i, at in enumerate(places)}
+    texts |= {i + 400: " ".join(words[:k] + [f"own{i}x{j}" for j in range(204 - k)]) for i, k in enumerate([190, 120, 60])}
+    sets = {i: ngrams(t) for i, t in texts.items()}
+    expected = smallest_reachable([*sets], lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
+    rows = ngram_join.join_similar(spark.createDataFrame([(i, t, None) for i, t in texts.items()], DOCS), documents=40).collect()
+    assert {r.doc_id: r.component_id for r in rows} == expected
+
+
 def test_ngram_join_of_no_rows_is_empty(spark):
     assert ngram_join.join_similar(spark.createDataFrame([], DOCS)).count() == 0
 
