@@ -1,19 +1,17 @@
 """Find benchmark items that occur in documents, exactly or with a few words changed.
 
 An item occurs where at most a fifth of its words must be edited to find it in the
-text. Two sequences within a small edit distance get close in Hamming distance
-by a shared random walk (the CGK embedding): each step emits the current word, and
-the word itself decides with that step's random function whether to move on.
-Windows of a text and items whose walks agree on a few sampled steps are compared
-word by word. The number of such samplings follows from the wanted recall.
+text. Cut into one piece more than it may have edits, it has at least one piece
+that no edit touches. So every place where a piece of an item occurs in a text is
+looked up, and the text around it is compared with the item word by word: nothing
+within the limit is missed.
 
-Only windows that can hold an item are embedded: one edit destroys two pairs of
+Only places that can hold the item are compared: one edit destroys two pairs of
 neighbouring words at most, so enough pairs must come from the benchmark.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,13 +27,12 @@ from chartwise.llm.words import ALPHANUMERIC, mix, text_buffer, words
 EDITS = 0.2
 #: Items with fewer words are too common to tell anything.
 SHORTEST = 8
-#: Sampled steps per comparison, share of steps expected to differ at the limit, and the wanted recall.
-SAMPLED, DIFFERING, RECALL = 3, 0.5, 0.99
-SAMPLINGS = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - DIFFERING) ** SAMPLED))
 #: Items that are broadcast at once; a larger benchmark takes several passes.
 ITEMS = 50_000
-#: Pairs of words are looked up by so many bits of their hash.
-PAIR_BITS = 24
+#: Pairs of words and pieces are looked up by so many bits of their hash first.
+SLOT_BITS = 24
+#: Words of text that are compared at once.
+COMPARED = 1 << 20
 TEXTS = 1000
 LEAKS = "array<struct<item_id: bigint, edits: int, start: int, length: int>>"
 
@@ -44,106 +41,116 @@ def word_hashes(column: pa.Array | pa.ChunkedArray):
     return words(*text_buffer(pc.utf8_lower(column)), ALPHANUMERIC)
 
 
-def _pair_slots(hashes: np.ndarray) -> np.ndarray:
-    """A table position for each word and its successor."""
-    following = np.append(hashes[1:], np.uint64(0))
-    return (mix(hashes * np.uint64(3) + following) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def walk(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int) -> np.ndarray:
-    """The first ``steps`` words that the random walk emits from each start; 0 past the end."""
-    out = np.zeros((steps, len(starts)), np.uint64)
-    at = starts.copy()
-    for step in range(steps):
-        there = at < ends
-        word = np.where(there, hashes[np.minimum(at, len(hashes) - 1)], np.uint64(0))
-        out[step] = word
-        at += (mix(word + np.uint64(step * 2 + 1)) & np.uint64(1)).astype(np.int64)
-    return out
+def runs(hashes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length up to ``longest``, one hash per word for the run of words that begins there."""
+    following = np.append(hashes, np.zeros(longest, np.uint64))
+    total = np.ones(len(hashes), np.uint64)
+    for k in range(longest):
+        total = mix(total * np.uint64(5) + following[k : k + len(hashes)])
+        yield total
 
 
-def signatures(walked: np.ndarray) -> Iterator[np.ndarray]:
-    """One hash per walk for each sampling of steps."""
-    choice = np.random.default_rng(7)
-    for sampling in range(SAMPLINGS):
-        total = np.full(walked.shape[1], sampling + 1, np.uint64)
-        for step in choice.integers(0, len(walked), SAMPLED):
-            total = mix(total * np.uint64(5) + walked[step])
-        yield total
+def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges low..high, and which range each is from."""
+    count = high - low
+    owner = np.repeat(np.arange(len(count)), count)
+    return np.arange(len(owner)) - (np.cumsum(count) - count - low)[owner], owner
 
 
-def edits_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """The fewest word edits that turn ``item`` into some stretch of ``text``, and where that ends."""
-    place = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for i, word in enumerate(item):
-        new = np.append(i + 1, np.minimum(row[:-1] + (text != word), row[1:] + 1))
-        row = np.minimum.accumulate(new - place) + place
-    return int(row.min()), int(row.argmin())
+def edits_within(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, the fewest word edits that turn the item into some stretch of the text, and where that ends."""
+    place = np.arange(texts.shape[1] + 1, dtype=np.int32)
+    row = np.zeros((len(texts), len(place)), np.int32)
+    for i in range(items.shape[1]):
+        new = np.full_like(row, i + 1)
+        np.minimum(row[:, :-1] + (texts != items[:, i : i + 1]), row[:, 1:] + 1, out=new[:, 1:])
+        row = np.minimum.accumulate(new - place, axis=1) + place
+    return row.min(axis=1), row.argmin(axis=1)
 
 
 class Benchmark:
-    """The items' word sequences, in classes of similar length, with their signatures."""
+    """The items' word sequences and their pieces, by length and hash."""
 
     def __init__(self, items: pa.Table) -> None:
         found = word_hashes(items["text"])
-        n = np.diff(found.first)
-        self.hashes, self.first, self.ids = found.hashes, found.first, items["item_id"].to_numpy()
-        usable = np.flatnonzero(n >= SHORTEST)
-        self.pairs = np.zeros(1 << PAIR_BITS, dtype=bool)
-        self.pairs[_pair_slots(self.hashes)] = True
-        group = np.floor(np.log(np.maximum(n, 1) / SHORTEST) / math.log(1.25)).astype(int)
-        self.classes = []
-        for g in np.unique(group[usable]):
-            own = usable[group[usable] == g]
-            shortest = int(n[own].min())
-            walked = walk(self.hashes, self.first[own], self.first[own + 1], shortest)
-            table = []
-            for signature in signatures(walked):
-                order = np.argsort(signature)
-                table.append((signature[order], own[order]))
-            self.classes.append((shortest, table))
+        self.hashes, self.first, self.ids = found.hashes, found.first[:-1], items["item_id"].to_numpy()
+        self.n = np.diff(found.first)
+        self.most = np.floor(EDITS * self.n).astype(np.int64)
+        usable = np.flatnonzero(self.n >= SHORTEST)
+        turn, owner = _ranges(np.zeros(len(usable), np.int64), self.most[usable] + 1)
+        item = usable[owner]
+        offset, end = (self.n[item] * t // (self.most[item] + 1) for t in (turn, turn + 1))
+        size = end - offset
+        self.pairs, self.likely = np.zeros(1 << SLOT_BITS, dtype=bool), np.zeros(1 << SLOT_BITS, dtype=bool)
+        self.pieces = []
+        for length, run in enumerate(runs(self.hashes, max(2, size.max(initial=0))), 1):
+            if length == 2:
+                self.pairs[_slots(run)] = True
+            own = np.flatnonzero(size == length)
+            key = run[self.first[item[own]] + offset[own]]
+            self.likely[_slots(key)] = True
+            order = np.argsort(key)
+            self.pieces.append((key[order], item[own][order], offset[own][order]))
 
     def leaks(self, column: pa.Array) -> list[list[dict[str, int]]]:
         """The items found in each text; start and length count words."""
         out: list[list[dict[str, int]]] = [[] for _ in range(len(column))]
         found = word_hashes(column)
-        n_words = len(found.hashes)
-        if not n_words or not self.classes:
+        if not len(found.hashes):
             return out
-        known = np.concatenate([[0], np.cumsum(self.pairs[_pair_slots(found.hashes)])])
         text = np.repeat(np.arange(len(column)), np.diff(found.first))
-        for shortest, table in self.classes:
-            most = math.floor(EDITS * shortest * 1.25)
-            stop = np.minimum(np.arange(n_words) + shortest, n_words)
-            starts = np.flatnonzero(known[stop] - known[:-1] >= max(1, shortest - 1 - 2 * most))
-            if not len(starts):
-                continue
-            walked = walk(found.hashes, starts, found.first[text[starts] + 1], shortest)
-            met = [np.zeros((0, 2), np.int64)]
-            for signature, (known_signatures, items) in zip(signatures(walked), table, strict=True):
-                low, high = (np.searchsorted(known_signatures, signature, side) for side in ("left", "right"))
-                count = high - low
-                at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-                met.append(np.stack([np.repeat(starts, count), items[at]], axis=1))
-            self._verify(np.unique(np.concatenate(met), axis=0), text, found, out)
+        places = []
+        for length, (run, (keys, items, offsets)) in enumerate(zip(runs(found.hashes, len(self.pieces)), self.pieces, strict=True), 1):
+            if length == 2:
+                known = np.concatenate([[0], np.cumsum(self.pairs[_slots(run)])])
+            if len(keys):
+                at = np.flatnonzero(self.likely[_slots(run)])
+                piece, owner = _ranges(*(np.searchsorted(keys, run[at], side) for side in ("left", "right")))
+                places.append(np.stack([text[at[owner]], items[piece], at[owner] - offsets[piece]]))
+        if not places:
+            return out
+        t, item, start = np.concatenate(places, axis=1)
+        begin, end = self._around(t, item, start, found.first)
+        t, item, start = np.stack([t, item, start])[:, known[end] - known[begin] >= self.n[item] - 1 - 2 * self.most[item]]
+        # the start that most pieces agree on comes first; the others matter only if the item isn't there
+        (t, item, start), agree = np.unique(np.stack([t, item, start]), axis=1, return_counts=True)
+        order = np.lexsort([start, -agree, item, t])
+        t, item, start = t[order], item[order], start[order]
+        pair = t * len(self.ids) + item
+        lead = np.ones(len(pair), dtype=bool)
+        lead[1:] = pair[1:] != pair[:-1]
+        done: set[int] = set()
+        for chosen in (np.flatnonzero(lead), np.flatnonzero(~lead)):
+            chosen = chosen[~np.isin(pair[chosen], list(done))]
+            for i, edits, at in self._verified(t[chosen], item[chosen], start[chosen], found):
+                index = int(chosen[i])
+                if int(pair[index]) not in done:
+                    done.add(int(pair[index]))
+                    out[int(t[index])].append({"item_id": int(self.ids[item[index]]), "edits": edits, "start": at, "length": int(self.n[item[index]])})
         return out
 
-    def _verify(self, candidates: np.ndarray, text: np.ndarray, found, out: list[list[dict[str, int]]]) -> None:
-        """Keep the items that the text around a candidate window really has, each once per text."""
-        checked: dict[tuple[int, int], int] = {}
-        for start, index in candidates.tolist():
-            item = self.hashes[self.first[index] : self.first[index + 1]]
-            t, most = int(text[start]), math.floor(EDITS * len(item))
-            if start < checked.get((t, index), -1):
-                continue
-            begin, end = max(start - most, found.first[t]), min(start + len(item) + 2 * most, found.first[t + 1])
-            edits, stop = edits_within(item, found.hashes[begin:end])
-            checked[t, index] = start + max(1, most)  # windows next to this one have been looked at with it
-            if edits <= most:
-                checked[t, index] = len(text)
-                first = max(int(begin) + stop - len(item), int(found.first[t])) - int(found.first[t])
-                out[t].append({"item_id": int(self.ids[index]), "edits": edits, "start": first, "length": len(item)})
+    def _around(self, t: np.ndarray, item: np.ndarray, start: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The stretch of text ``t`` that can hold the item if an untouched piece puts its beginning at ``start``."""
+        return np.maximum(start - self.most[item], first[t]), np.minimum(start + self.n[item] + self.most[item], first[t + 1])
+
+    def _verified(self, t: np.ndarray, item: np.ndarray, start: np.ndarray, found) -> Iterator[tuple[int, int, int]]:
+        """(index, edits, start in the text) of the places that really have their item."""
+        begin, end = self._around(t, item, start, found.first)
+        for n in np.unique(self.n[item]):
+            same, most = np.flatnonzero(self.n[item] == n), int(EDITS * n)
+            width = n + 2 * most
+            step = max(1, COMPARED // width)
+            for own in (same[i : i + step] for i in range(0, len(same), step)):
+                at = begin[own, None] + np.arange(width)
+                words_there = np.where(at < end[own, None], found.hashes[np.minimum(at, len(found.hashes) - 1)], np.uint64(0))
+                edits, stop = edits_within(self.hashes[self.first[item[own], None] + np.arange(n)], words_there)
+                first = np.maximum(begin[own] + stop - n - found.first[t[own]], 0)
+                good = edits <= most
+                yield from zip(own[good].tolist(), edits[good].tolist(), first[good].tolist(), strict=True)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
