@@ -25,8 +25,10 @@ from chartwise.llm.words import ALPHANUMERIC, mix, text_buffer, words
 
 #: Share of an item's words that may differ.
 EDITS = 0.2
-#: Items with fewer words are too common to tell anything.
-SHORTEST = 8
+#: Characters of scripts without spaces between words count as words, and the first bytes that they have in UTF-8.
+SPACELESS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+SPACELESS_BYTES = np.zeros(256, dtype=bool)
+SPACELESS_BYTES[[0xE0, 0xE1, *range(0xE3, 0xEB), 0xEF, 0xF0]] = True
 #: Items that are broadcast at once; a larger benchmark takes several passes.
 ITEMS = 50_000
 #: Pairs of words and pieces are looked up by so many bits of their hash first.
@@ -38,7 +40,10 @@ LEAKS = "array<struct<item_id: bigint, edits: int, start: int, length: int>>"
 
 
 def word_hashes(column: pa.Array | pa.ChunkedArray):
-    return words(*text_buffer(pc.utf8_lower(column)), ALPHANUMERIC)
+    column = pc.utf8_lower(column)
+    if SPACELESS_BYTES[text_buffer(column)[0]].any():
+        column = pc.replace_substring_regex(column, SPACELESS, r" \1 ")
+    return words(*text_buffer(column), ALPHANUMERIC)
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -80,7 +85,7 @@ class Benchmark:
         self.hashes, self.first, self.ids = found.hashes, found.first[:-1], items["item_id"].to_numpy()
         self.n = np.diff(found.first)
         self.most = np.floor(EDITS * self.n).astype(np.int64)
-        usable = np.flatnonzero(self.n >= SHORTEST)
+        usable = np.flatnonzero(self.n)
         turn, owner = _ranges(np.zeros(len(usable), np.int64), self.most[usable] + 1)
         item = usable[owner]
         offset, end = (self.n[item] * t // (self.most[item] + 1) for t in (turn, turn + 1))
@@ -157,8 +162,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` (text, ...) with ``leaks``: the items of ``benchmark`` (item_id, text) found in each text.
 
     A leak has the item, the number of edited words, and about where it starts and
-    how long it is, in words. NULL texts and items, and items of fewer than
-    SHORTEST words, have none. An input column ``leaks`` is replaced.
+    how long it is, in words. Items of fewer than five words must occur exactly.
+    NULL texts and items, and items without words, have none. In Chinese, Japanese,
+    Thai, Lao, Khmer and Burmese each character is a word. An input column ``leaks``
+    is replaced.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
     passes = 1 + items.count() // ITEMS

@@ -24,3 +24,12 @@ def test_every_item_with_a_fifth_of_its_words_edited_is_found(spark):
             words[at : at + 1] = pick.choice([[], [f"new{i}"], [f"new{i}"], [words[at], f"new{i}"]])
         texts.append(" ".join(pick.choices(vocabulary, k=40) + words + pick.choices(vocabulary, k=40)))
     assert leaks_of(spark, texts, items) == {(i, i) for i in range(600)}
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = ["Who wrote Hamlet?", "name the largest ocean on earth", "世界上最高的山是哪一座", "ประเทศไทย", "!?"]
+    texts = [
+        "they asked who wrote hamlet and left", "please name the deepest ocean on earth now", "请问世界上最高的山峰是哪一座呢",
+        "ในประเทศไทยมี", "who wrote the hamlet", "世界上有很多山", "name an ocean",
+    ]
+    assert leaks_of(spark, texts, items) == {(i, i) for i in range(4)}
