@@ -19,7 +19,7 @@ ROUNDS = 8
 #: What may be personal, by kind. Later checks decide on cards, dates and addresses.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "token": r"(?<![0-9A-Za-z])[0-9a-f]{32,128}(?![0-9A-Za-z])",
+    "token": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])",
@@ -40,9 +40,9 @@ def _characters(text: str) -> str:
     return f"filter(split({text}, ''), c -> c != '')"
 
 
-def _noise(key: str, kind: str, turn: str, half: str) -> str:
-    """128 hexadecimal digits that depend on everything given."""
-    return f"sha2(concat_ws('|', '{key}', '{kind}', {turn}, {half}), 512)"
+def _noise(key: str, kind: str, *parts: str) -> str:
+    """128 hexadecimal digits that depend on everything given; NULL parts don't count."""
+    return f"sha2(concat_ws('|', '{key}', '{kind}', {', '.join(parts)}), 512)"
 
 
 def _feistel(left: str, right: str, change_left: str, change_right: str) -> str:
@@ -57,9 +57,9 @@ def permuted_symbols(value: str, alphabet: str, key: str, kind: str) -> str:
     """SQL that permutes the strings of the length of ``value`` over ``alphabet``."""
 
     def change(half: str, other: str) -> str:
-        shift = "cast(conv(substr(n, (j % 64) * 2 + 1, 2), 16, 10) AS int)"
+        shift = "cast(conv(substr(n[shiftright(j, 6)], (j % 64) * 2 + 1, 2), 16, 10) AS int)"
         moved = f"substr('{alphabet}', (instr('{alphabet}', c) - 1 + {shift}) % {len(alphabet)} + 1, 1)"
-        noise = _noise(key, kind, "i", other)
+        noise = f"transform(sequence(0, shiftright(greatest(length({half}) - 1, 0), 6)), b -> {_noise(key, kind, 'i', other, 'nullif(b, 0)')})"
         return f"array_join(flatten(transform(array({noise}), n -> transform({_characters(half)}, (c, j) -> {moved}))), '')"
 
     middle = f"cast(length({value}) / 2 AS int)"
@@ -117,6 +117,10 @@ def pseudonym(m: str, key: str) -> str:
     checked = bind(body, "b", f"concat(b, (10 - {luhn_sum('concat(b, 0)')} % 10) % 10)")
     card = bind(checked, "p", refilled(m, "p", "[^0-9]"))
 
+    letters = f"array_join(zip_with({_characters('p')}, {_characters(m)}, (a, b) -> if(b RLIKE '[A-F]', upper(a), a)), '')"
+    cased = f"CASE WHEN {m} = lower({m}) THEN p WHEN {m} = upper({m}) THEN upper(p) ELSE {letters} END"
+    token = bind(permuted_symbols(f"lower({m})", HEX, key, "token"), "p", cased)
+
     return f"""CASE
         WHEN {m} LIKE '%@%' THEN {email}
         WHEN {m} LIKE '+%' THEN {phone}
@@ -124,7 +128,7 @@ def pseudonym(m: str, key: str) -> str:
         WHEN {m} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN if({day} < {DAYS[0] * DAYS[1]}, {date}, {m})
         WHEN {m} RLIKE '^[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}$' THEN {social}
         WHEN length({digits}) < 20 AND {m} RLIKE '^[0-9 -]+$' THEN if({luhn_sum(digits)} % 10 = 0, {card}, {m})
-        ELSE {permuted_symbols(m, HEX, key, "token")}
+        ELSE {token}
     END"""
 
 
@@ -133,7 +137,8 @@ def pseudonymise(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
 
     Handles e-mail addresses (the name before the @), phone numbers with a
     country code, IPv4 addresses, ISO dates, social security numbers, payment
-    card numbers and hexadecimal secrets. A NULL text stays NULL with 0 places;
+    card numbers and hexadecimal secrets from 32 digits on. Spellings of a secret in
+    upper and lower case get the same pseudonym, each in its own case. A NULL text stays NULL with 0 places;
     all other columns pass through, but an input column ``n_replaced`` is replaced.
     """
     if not key.isprintable() or "'" in key or "\\" in key:
