@@ -11,7 +11,7 @@ splitting both into ever shorter intervals and skipping those that are distant.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -123,23 +123,9 @@ def close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
     return one.join(two, "cell").where((F.col("block") <= F.col("other")) & (F.expr(gap) <= epsilon * epsilon + 1e-9)).select("block", "other").distinct()
 
 
-def join_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) per row of ``vectors`` (vec_id, embedding, ...).
-
-    ``n_links`` counts the other rows at ``cosine`` or more, copies included;
-    ``component_id`` is the smallest vec_id reachable by links. Vectors that are
-    NULL, all zero, hold NULL or non-finite numbers, or don't have the most
-    frequent length link with nothing. Equal vectors are joined once.
-    """
+def _classes(valid: DataFrame, cosine: float) -> DataFrame:
+    """(embedding, n_links, component_id) per different vector of ``valid``, all of one length."""
     epsilon = float(np.sqrt(2 - 2 * cosine))
-    vectors = vectors.select("vec_id", F.transform("embedding", lambda x: x + 0.0).cast("array<float>").alias("embedding"))
-    usable = "forall(embedding, x -> x IS NOT NULL AND abs(x) < float('inf')) AND exists(embedding, x -> x != 0)"
-    valid = vectors.where(F.expr(usable) & F.col("vec_id").isNotNull())
-    length = valid.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept")
-    if length is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    valid = valid.where(F.size("embedding") == length["n"])
     distinct = stored(valid.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
     directions = principal_directions(distinct)
     fields = "embedding array<float>, vec_id long, copies long"
@@ -153,7 +139,25 @@ def join_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     found = stored(found, "links")
     components = connected_components(found.selectExpr("vec_id AS a", "low AS b"))
     counted = distinct.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left").join(components, F.col("vec_id") == F.col("node"), "left")
-    classes = counted.select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    return counted.select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+
+
+def join_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) per row of ``vectors`` (vec_id, embedding, ...).
+
+    ``n_links`` counts the other rows at ``cosine`` or more, copies included;
+    ``component_id`` is the smallest vec_id reachable by links. Vectors that are
+    NULL, all zero, or hold NULL or non-finite numbers link with nothing, and others
+    only with vectors of their own length. Equal vectors are joined once.
+    """
+    vectors = vectors.select("vec_id", F.transform("embedding", lambda x: x + 0.0).cast("array<float>").alias("embedding"))
+    usable = "forall(embedding, x -> x IS NOT NULL AND abs(x) < float('inf')) AND exists(embedding, x -> x != 0)"
+    valid = vectors.where(F.expr(usable) & F.col("vec_id").isNotNull())
+    lengths = [r.n for r in valid.select(F.size("embedding").alias("n")).distinct().orderBy("n").collect()]
+    alone = F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept")
+    if not lengths:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    classes = reduce(DataFrame.union, [_classes(valid.where(F.size("embedding") == n), cosine) for n in lengths])
     joined = vectors.join(classes, "embedding", "left")
     return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")).select("*", alone)
 
