@@ -4,8 +4,9 @@ Rules name a host with its subdomains and the beginning of a path. Where none
 fits, the page's *template* decides: the paths of a host form a tree whose
 variable segments (numbers, hashes, any segment that nearly every page has for
 itself) become wildcards. Branches whose share of blocked pages doesn't differ
-significantly from their siblings' are merged with them. A template is blocked if
-its purity, the blocked share of its labelled pages smoothed towards the share
+significantly from their siblings' are merged with them, from the leaves up, as long
+as the merged branch is again like its siblings. A template is blocked if
+its purity, the blocked share of its branch's labelled pages smoothed towards the share
 of all labelled pages, reaches a threshold.
 """
 
@@ -73,6 +74,26 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     return tree
 
 
+def merged_branches(templates: DataFrame) -> DataFrame:
+    """(host, template, labelled, blocked): the labelled pages of the largest branch that each template merges into.
+
+    ``templates`` has the labelled pages of each (host, template) itself. One without any merges with nothing.
+    """
+    # a template's own pages, then all that lie below each of its parents, up to the whole host
+    parents = "transform(sequence(greatest(size(parts) - 1, 0), 0, -1), k -> if(k = 0, '/', concat('/', array_join(slice(parts, 1, k), '/'), '/')))"
+    line = templates.withColumn("parts", F.filter(F.split("template", "/"), lambda s: s != "")).withColumn("line", F.expr(f"concat(array(template), {parents})"))
+    line = line.select("host", "template", "labelled", "blocked", "line", F.posexplode("line").alias("level", "node"))
+    line = line.withColumn("parent", F.get("line", F.col("level") + 1)).drop("line")
+    nodes = line.groupBy("host", "node", "parent").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    around = nodes.select("host", F.col("node").alias("parent"), F.try_divide("blocked", "labelled").alias("pooled"))
+    error = F.sqrt(F.try_divide(F.col("pooled") * (1 - F.col("pooled")), "labelled"))
+    alike = F.abs(F.try_divide("blocked", "labelled") - F.col("pooled")) <= DIFFERENT * error
+    nodes = nodes.join(around, ["host", "parent"], "left").select("host", "node", "labelled", "blocked", F.coalesce(alike, F.lit(False)).alias("alike"))
+    last = line.select("host", "template", "level", "node").join(nodes, ["host", "node"]).where("NOT alike")
+    last = last.groupBy("host", "template").agg(F.min_by(F.struct("labelled", "blocked"), "level").alias("branch"))
+    return last.select("host", "template", "branch.labelled", "branch.blocked")
+
+
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
     """``pages`` (page_id, url, ...) with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
@@ -91,22 +112,13 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     shapes = ruled.groupBy("host", F.col("_segments").alias("segments")).agg(
         F.count("*").alias("pages"), F.count("_label").alias("labelled"), F.count_if("_label").alias("blocked")
     )
-    placed = stored(path_templates(stored(shapes, "url-shapes")), "url-templates").withColumn("parent", F.regexp_replace("template", "/[^/]*$", ""))
+    placed = stored(path_templates(stored(shapes, "url-shapes")), "url-templates")
     sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
-    branches = placed.groupBy("host", "parent", "template").agg(*sums)
-    siblings = branches.groupBy("host", "parent").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-    total = branches.agg(*sums).select(F.try_divide("blocked", "labelled").alias("share"))
-    pooled = F.try_divide("all_blocked", "all_labelled")
-    error = F.sqrt(F.try_divide(pooled * (1 - pooled), "labelled"))
-    alike = F.abs(F.try_divide("blocked", "labelled") - pooled) <= DIFFERENT * error
-    own = lambda merged, single: F.when(alike, F.col(merged)).otherwise(F.col(single))
+    templates = placed.groupBy("host", "template").agg(*sums)
+    total = templates.agg(*sums).select(F.try_divide("blocked", "labelled").alias("share"))
     prior = F.coalesce(F.col("share"), F.lit(0.0)) * PRIOR
-    verdicts = (
-        branches.join(siblings, ["host", "parent"])
-        .join(F.broadcast(total))
-        .withColumn("purity", (own("all_blocked", "blocked") + prior) / (own("all_labelled", "labelled") + PRIOR))
-        .select("host", "template", "purity")
-    )
+    purity = (F.col("blocked") + prior) / (F.col("labelled") + PRIOR)
+    verdicts = merged_branches(templates).join(F.broadcast(total)).select("host", "template", purity.alias("purity"))
     judged = placed.join(verdicts, ["host", "template"]).select("host", F.col("segments").alias("_segments"), "template", "purity")
     return (
         ruled.drop("template", "purity")
