@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chartwise.functions.dates import align_to_year, season_start_year
 from chartwise.operators.common import percent, top_n
+from chartwise.operators.ranks import with_row_number
 
 
 def track_month_share(chart: DataFrame, tracks: DataFrame, before: int = 2016) -> DataFrame:
@@ -56,8 +57,7 @@ def seasonal_tracks(month_shares: DataFrame, month: int = 12, min_percent: float
 def seasonal_artists(month_shares: DataFrame, month: int = 12, min_percent: float = 50.0) -> DataFrame:
     """Artists of songs with at least ``min_percent`` of their streams in ``month``, by those streams.
 
-    Every such artist is returned. The ranks come from one ordered window over
-    one row per seasonal artist, a small part of all artists.
+    Every such artist is returned; the ranks are counted in parts.
     """
     songs = (
         month_shares.where((F.col("month") == month) & (F.col("percent") >= min_percent))
@@ -67,8 +67,8 @@ def seasonal_artists(month_shares: DataFrame, month: int = 12, min_percent: floa
     artists = songs.groupBy("artist").agg(
         F.count(F.lit(1)).alias("songs"), F.sum("month_streams").alias("december_streams"), F.sum("total").alias("total")
     )
-    order = Window.orderBy(F.col("december_streams").desc(), F.col("artist").asc())
-    return artists.select(F.row_number().over(order).alias("rank"), "artist", "songs", "december_streams", "total")
+    ranked = with_row_number(artists, [F.col("december_streams").desc(), F.col("artist").asc()])
+    return ranked.select("rank", "artist", "songs", "december_streams", "total")
 
 
 def seasonal_curve(
