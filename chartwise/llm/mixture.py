@@ -38,7 +38,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], tilts: Sequence[f
     weight; the level after the last that does is the highest of all levels.
     """
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    pick = lambda values: F.element_at(F.array(*map(F.lit, map(float, values))), (turn % len(values) + 1).cast("int"))
+    pick = lambda values: F.element_at(F.array(*map(F.lit, map(float, values))), (turn % len(values) + 1).cast("int"))
     limits = sizes.select("*", pick(weights).alias("weight"), pick(tilts).alias("tilt"), (F.col("source_size") * most).alias("limit"))
     order = Window.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
     everything = Window.partitionBy()

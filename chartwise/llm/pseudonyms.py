@@ -91,7 +91,7 @@ def refilled(form: str, symbols: str, kept: str) -> str:
 def pseudonym(m: str, key: str) -> str:
     """SQL for the pseudonym of the match ``m``; what fails its format's check comes back as it is."""
     digits = f"regexp_replace({m}, '[^0-9]', '')"
-    bind = lambda value, name, body: f"element_at(transform(array({value}), {name} -> {body}), 1)"
+    bind = lambda value, name, body: f"element_at(transform(array({value}), {name} -> {body}), 1)"
 
     name = f"lower(substring_index({m}, '@', 1))"
     symbols = permuted_symbols(f"regexp_replace({name}, '[^a-z0-9]', '')", ALPHANUMERIC, key, "email")
@@ -102,7 +102,7 @@ def pseudonym(m: str, key: str) -> str:
     symbols = permuted_symbols(f"regexp_replace({number}, '[^0-9]', '')", DIGITS, key, "phone")
     phone = bind(symbols, "p", f"concat({code}, {refilled(number, 'p', '[^0-9]')})")
 
-    part = lambda i: f"cast(split({m}, '[.]')[{i}] AS int)"
+    part = lambda i: f"cast(split({m}, '[.]')[{i}] AS int)"
     pair = permuted_pair(f"{part(0)} * 256 + {part(1)}", f"{part(2)} * 256 + {part(3)}", (65536, 65536), key, "address")
     address = bind(pair, "p", "concat_ws('.', p.a div 256, p.a % 256, p.b div 256, p.b % 256)")
     is_address = f"forall(split({m}, '[.]'), o -> cast(o AS int) < 256)"

@@ -92,7 +92,7 @@ def _linked(batches: Iterator[pa.RecordBatch], directions: np.ndarray, cosine: f
     """(vec_id, links, low) for each vector with a link in a pair of blocks; ``low`` is the smallest id it reaches there."""
     for batch in batches:
         for row in range(len(batch)):
-            get = lambda name, kind: np.frombuffer(batch[name][row].as_py(), kind)  # noqa: E731, B023
+            get = lambda name, kind: np.frombuffer(batch[name][row].as_py(), kind)
             ids, other_ids, copies, other_copies = get("ids", np.int64), get("other_ids", np.int64), get("copies", np.int64), get("other_copies", np.int64)
             x, y = get("vectors", np.float64).reshape(len(ids), -1), get("other_vectors", np.float64).reshape(len(other_ids), -1)
             same = batch["block"][row].as_py() == batch["other"][row].as_py()
@@ -115,7 +115,7 @@ def _linked(batches: Iterator[pa.RecordBatch], directions: np.ndarray, cosine: f
 
 def close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
     """(block, other) for every two blocks, and each with itself, whose boxes come within epsilon."""
-    cell = lambda side: F.floor(F.col(side)[0] / epsilon)
+    cell = lambda side: F.floor(F.col(side)[0] / epsilon)
     boxes = blocks.select("block", "low", "high")
     one = boxes.withColumn("cell", F.explode(F.sequence(cell("low") - 1, cell("high") + 1)))
     two = boxes.toDF("other", "other_low", "other_high").withColumn("cell", F.explode(F.sequence(F.floor(F.col("other_low")[0] / epsilon), F.floor(F.col("other_high")[0] / epsilon))))

@@ -9,8 +9,8 @@ once and merges them with a loser tree, so a URL's captures stand together in or
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -70,6 +70,11 @@ def url_key(url: str) -> str:
     return ",".join(reversed(name.lower().split("."))) + ")" + (f"/{rest}" if rest else host[len(name) :]).partition("#")[0]
 
 
+def _page_number(record_id: str | None) -> int | None:
+    number = (record_id or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if number else None
+
+
 def read_records(archive: bytes) -> Iterator[dict[str, object]]:
     """The records of one archive; a response's payload is measured, a revisit's taken from its headers."""
     at = 0
@@ -82,8 +87,7 @@ def read_records(archive: bytes) -> Iterator[dict[str, object]]:
         revisit = fields["WARC-Type"] == "revisit"
         length = int(archive[block:body].rpartition(b"Content-Length: ")[2]) if revisit else at - body
         digest = fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else base64.b32encode(hashlib.sha1(archive[body:at]).digest()).decode()
-        number = lambda name: int(x) if (x := fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")) else None  # noqa: E731, B023
-        yield {"url_key": url_key(fields.get("WARC-Target-URI", "")), "captured_at": fields["WARC-Date"], "page_id": number("WARC-Record-ID"), "payload_bytes": length, "payload_digest": digest, "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To")}
+        yield {"url_key": url_key(fields.get("WARC-Target-URI", "")), "captured_at": fields["WARC-Date"], "page_id": _page_number(fields.get("WARC-Record-ID")), "payload_bytes": length, "payload_digest": digest, "record_type": fields["WARC-Type"], "refers_to": _page_number(fields.get("WARC-Refers-To"))}
         at += 4
 
 
@@ -92,7 +96,7 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, INDEX.split(", "))])
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
-            records = read_records(zlib.decompress(content.as_py(), wbits=31))
+            records = read_records(gzip.decompress(content.as_py()))  # one member, or one for each record
             yield pa.RecordBatch.from_pylist([{"archive": path.as_py(), **r} for r in records], schema)
 
 

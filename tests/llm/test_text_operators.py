@@ -146,7 +146,7 @@ def test_benchmark_items_are_found_with_some_edits_and_nothing_else(spark):
     pick = random.Random(8)
     vocabulary = [f"word{i}" for i in range(3000)]
     items = [pick.choices(vocabulary, k=k) for k in (8, 15, 40, 60)]
-    around = lambda words: " ".join(pick.choices(vocabulary, k=200) + words + pick.choices(vocabulary, k=50))
+    around = lambda words: " ".join(pick.choices(vocabulary, k=200) + words + pick.choices(vocabulary, k=50))
     edited = [w for i, w in enumerate(items[2]) if i not in (5, 20)] + ["more"]
     rows = [(i, around(item), None) for i, item in enumerate(items)]
     rows += [(10, around(edited), None), (11, around([w.upper() + "!!" for w in items[3]]), None), (12, around([]), None), (13, None, None), (14, "", None)]

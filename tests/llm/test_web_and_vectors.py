@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import random
 
@@ -104,3 +105,23 @@ def test_the_last_stage_orders_all_passes(spark, root, odd_documents):
     order = corpus_pipeline.STAGES[-1][1](spark, odd_documents, root)
     positions = [r.position for r in order.collect()]
     assert positions == sorted(positions) and len(positions) > 100
+
+
+def test_archives_with_a_member_per_record_are_read_whole(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://a.example.com/{i}", f"page {i}") for i in range(5)], "page_id long, url string, html string")
+    web_archive.write_archives(pages.coalesce(1), str(tmp_path / "one"))
+    (whole,) = (tmp_path / "one").glob("*.gz")
+    records = gzip.decompress(whole.read_bytes()).split(b"WARC/1.1")[1:]
+    (tmp_path / "many").mkdir()
+    (tmp_path / "many" / "a.warc.gz").write_bytes(b"".join(gzip.compress(b"WARC/1.1" + r) for r in records))
+    read = lambda name: [tuple(r) for r in web_archive.capture_histories(spark, str(tmp_path / name)).drop("archive").collect()]
+    assert len(read("many")) == 5 and read("many") == read("one")
+
+
+def test_near_copies_are_judged_row_by_row(spark):
+    story = " ".join(f"word{i}" for i in range(60))
+    rows = [(3, story), (5, story + " more"), (5, "a text of its own under an id used before"), (None, "no id here but a text"), (None, story), (7, ""), (8, None)]
+    docs = spark.createDataFrame([(*r, "en", "s", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(3, story), *rows[2:4], *rows[5:]}
