@@ -28,12 +28,16 @@ DIRECTIONS, SAMPLE, BLOCK, INTERVAL = 6, 5000, 2048, 256
 BLOCK_FIELDS = "ids binary, copies binary, vectors binary, low array<double>, high array<double>"
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Unit vectors in double precision, one per row."""
-    x = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+def _unit(numbers: np.ndarray, n: int) -> np.ndarray:
+    """``n`` unit vectors in double precision, one per row."""
+    x = numbers.astype(np.float64).reshape(n, -1)
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return _unit(column.flatten().to_numpy(zero_copy_only=False), len(column))
+
+
 def principal_directions(vectors: DataFrame) -> np.ndarray:
     """Orthonormal columns fitted on a bounded sample; they steer the order, not which vectors link."""
     sample = vectors.orderBy(F.xxhash64("embedding"), "vec_id").limit(SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks()
@@ -55,9 +59,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], directions: np.ndarray) -> Iterat
 
     def packed(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
-        x = _matrix(table["embedding"].combine_chunks())
-        at = x @ directions
-        row = {"ids": table["vec_id"].to_numpy().tobytes(), "copies": table["copies"].to_numpy().tobytes(), "vectors": x.tobytes(), "low": at.min(axis=0).tolist(), "high": at.max(axis=0).tolist()}
+        vectors = table["embedding"].combine_chunks()
+        at = _matrix(vectors) @ directions
+        row = {"ids": table["vec_id"].to_numpy().tobytes(), "copies": table["copies"].to_numpy().tobytes(), "vectors": vectors.flatten().to_numpy().tobytes(), "low": at.min(axis=0).tolist(), "high": at.max(axis=0).tolist()}
         return pa.RecordBatch.from_pylist([row], pa.schema([(k, pa.binary()) for k in ("ids", "copies", "vectors")] + [(k, pa.list_(pa.float64())) for k in ("low", "high")]))
 
     for batch in batches:
@@ -89,28 +93,37 @@ def interval_pairs(x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndar
 
 
 def _linked(batches: Iterator[pa.RecordBatch], directions: np.ndarray, cosine: float, epsilon: float) -> Iterator[pa.RecordBatch]:
-    """(vec_id, links, low) for each vector with a link in a pair of blocks; ``low`` is the smallest id it reaches there."""
+    """(vec_id, links, low) for each vector with a link in a pair of blocks; ``low`` is the smallest id it reaches there.
+
+    Links are counted interval by interval; only what connects each interval's vectors is kept.
+    """
+
+    def numbers(row: dict, name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(row[name].as_buffer(), kind)
+
     for batch in batches:
-        for row in range(len(batch)):
-            get = lambda name, kind: np.frombuffer(batch[name][row].as_py(), kind)
-            ids, other_ids, copies, other_copies = get("ids", np.int64), get("other_ids", np.int64), get("copies", np.int64), get("other_copies", np.int64)
-            x, y = get("vectors", np.float64).reshape(len(ids), -1), get("other_vectors", np.float64).reshape(len(other_ids), -1)
-            same = batch["block"][row].as_py() == batch["other"][row].as_py()
-            pairs = [*interval_pairs(x, y, x @ directions, y @ directions, cosine, epsilon)]
-            i, j = (np.concatenate(p) if pairs else np.zeros(0, int) for p in (zip(*pairs, strict=True) if pairs else ((), ())))
-            if same:
-                i, j = i[i != j], j[i != j]
-            links = np.bincount(i, other_copies[j], len(ids)).astype(np.int64)
-            names = ids
-            if not same:
-                links = np.concatenate([links, np.bincount(j, copies[i], len(other_ids)).astype(np.int64)])
-                names, j = np.concatenate([ids, other_ids]), j + len(ids)
+        for at in range(len(batch)):
+            row = {name: batch[name][at] for name in batch.schema.names}
+            same = row["block"].as_py() == row["other"].as_py()
+            ids, copies, x = numbers(row, "ids", np.int64), numbers(row, "copies", np.int64), numbers(row, "vectors", np.float32)
+            other_ids, other_copies, y = numbers(row, "other_ids", np.int64), numbers(row, "other_copies", np.int64), numbers(row, "other_vectors", np.float32)
+            x, y = _unit(x, len(ids)), _unit(y, len(other_ids))
+            names, shift = (ids, 0) if same else (np.concatenate([ids, other_ids]), len(ids))
             order = np.argsort(names, kind="stable")
             rank = np.empty(len(order), int)
             rank[order] = np.arange(len(order))
-            low = names[order][local_components(rank[i], rank[j], len(order))][rank]
+            links, joined = np.zeros(len(names)), [np.zeros((2, 0), int)]
+            for i, j in interval_pairs(x, y, x @ directions, y @ directions, cosine, epsilon):
+                if same:
+                    i, j = i[i != j], j[i != j]
+                links += np.bincount(i, other_copies[j], len(names))
+                if not same:
+                    links += np.bincount(j + shift, copies[i], len(names))
+                near, index = np.unique(rank[np.concatenate([i, j + shift])], return_inverse=True)
+                joined.append(np.stack([near, near[local_components(index[: len(i)], index[len(i) :], len(near))]]))
+            low = names[order][local_components(*np.concatenate(joined, axis=1), len(order))][rank]
             some = links > 0
-            yield pa.RecordBatch.from_arrays([pa.array(names[some]), pa.array(links[some]), pa.array(low[some])], ["vec_id", "links", "low"])
+            yield pa.RecordBatch.from_arrays([pa.array(names[some]), pa.array(links[some].astype(np.int64)), pa.array(low[some])], ["vec_id", "links", "low"])
 
 
 def close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
