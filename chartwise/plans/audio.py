@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.functions.geo import albers_xy_sql
-from chartwise.operators import audio, geography, similarity
+from chartwise.operators import audio, geography, neighbours, similarity
 from chartwise.operators import stats as stat_ops
 from chartwise.plans.ingest import CLEAN_CHART_SQL, COMPACTED_TRACKS_SQL, clean_chart, compacted_tracks
 from chartwise.session import materialize, run_dir
@@ -220,6 +220,31 @@ FROM s WHERE season IS NOT NULL GROUP BY country, season
 # ---------------------------------------------------------------- jobs
 
 
+_SCALED = ", ".join(f"CASE WHEN min({f}) OVER () < max({f}) OVER () THEN {f} / stddev_pop({f}) OVER () ELSE 0 END AS {f}" for f in FEATURES)
+SIMILAR_TRACKS_SQL = f"""
+WITH {_CT},
+s AS (
+  SELECT track_id, {_SCALED} FROM tr
+  WHERE track_id IN (SELECT track_id FROM chart WHERE track_id IS NOT NULL)
+    AND {" AND ".join(f"isfinite(CAST({f} AS DOUBLE))" for f in FEATURES)}
+),
+d AS (
+  SELECT a.track_id, b.track_id AS other_track_id, sqrt({" + ".join(f"(a.{f} - b.{f}) ** 2" for f in FEATURES)}) AS distance
+  FROM s a JOIN s b ON a.track_id <> b.track_id
+)
+SELECT track_id, CAST(row_number() OVER (PARTITION BY track_id ORDER BY distance, other_track_id) AS INTEGER) AS rank,
+  other_track_id, distance
+FROM d QUALIFY rank <= 10
+"""
+
+
+def similar_tracks(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every charted track the ``k`` others that sound most like it."""
+    charted = clean_chart(spark, root).select("track_id").distinct()
+    tracks = compacted_tracks(spark, root).join(charted, "track_id", "left_semi")
+    return neighbours.similar_tracks(materialize(neighbours.scaled_features(tracks, FEATURES)), k)
+
+
 def weighted_features(spark: SparkSession, root: str) -> DataFrame:
     return audio.weighted_features(clean_chart(spark, root), compacted_tracks(spark, root))
 
