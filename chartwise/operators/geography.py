@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from chartwise.functions.geo import EPSG_3310, AlbersParams, albers_inverse, albers_xy, haversine_km
 
+RING = ("country_code", "polygon", "ring")
+#: Vertices of a ring that one task follows at a time.
+STRETCH = 10_000
+
 
 def project_vertices(vertices: DataFrame, params: AlbersParams = EPSG_3310) -> DataFrame:
     """Add projected ``x`` and ``y`` in metres to each vertex."""
@@ -20,24 +24,29 @@ def project_vertices(vertices: DataFrame, params: AlbersParams = EPSG_3310) -> D
     return vertices.withColumns({"x": x, "y": y})
 
 
-def ring_moments(vertices: DataFrame, params: AlbersParams = EPSG_3310) -> DataFrame:
-    """Signed area and first moments of each ring, from consecutive vertex pairs.
+def ring_edges(vertices: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """The edge from each vertex (``x``, ``y``) to the next one of its ring (``x2``, ``y2``).
 
-    ``lead`` over one ring in ``seq`` order is a streaming frame, so even a
-    ring with very many vertices needs only constant memory per task.
+    A ring is cut into stretches of ``stretch`` vertices by their numbers, so one very long
+    outline spreads over tasks; the edges between stretches follow from their ends.
     """
-    ring = ["country_code", "polygon", "ring"]
-    w = Window.partitionBy(*ring).orderBy("seq")
-    p = project_vertices(vertices, params)
-    edges = p.select(
-        *ring,
-        "x",
-        "y",
-        F.lead("x").over(w).alias("x2"),
-        F.lead("y").over(w).alias("y2"),
-    ).where(F.col("x2").isNotNull())
+    part = [*RING, "stretch"]
+    along = Window.partitionBy(*part).orderBy("seq")
+    point = F.struct("x", "y")
+    placed = vertices.withColumn("stretch", F.floor(F.col("seq") / stretch))
+    within = placed.select(*RING, "x", "y", F.lead(point).over(along).alias("next"))
+    ends = placed.groupBy(*part).agg(F.min_by(point, "seq").alias("first"), F.max_by(point, "seq").alias("last"))
+    following = F.lead("first").over(Window.partitionBy(*RING).orderBy("stretch"))
+    between = ends.select(*RING, "last.x", "last.y", following.alias("next"))
+    edges = within.union(between).where(F.col("next").isNotNull())
+    return edges.select(*RING, "x", "y", F.col("next.x").alias("x2"), F.col("next.y").alias("y2"))
+
+
+def ring_moments(vertices: DataFrame, params: AlbersParams = EPSG_3310, stretch: int = STRETCH) -> DataFrame:
+    """Signed area and first moments of each ring, from consecutive vertex pairs."""
+    edges = ring_edges(project_vertices(vertices, params), stretch)
     cross = F.col("x") * F.col("y2") - F.col("x2") * F.col("y")
-    return edges.groupBy(*ring).agg(
+    return edges.groupBy(*RING).agg(
         (F.sum(cross) / F.lit(2.0)).alias("area"),
         F.sum((F.col("x") + F.col("x2")) * cross).alias("mx"),
         F.sum((F.col("y") + F.col("y2")) * cross).alias("my"),

@@ -150,3 +150,18 @@ def test_haversine_distances(spark, root):
     for k, km in sphere.items():
         assert 0 < km <= math.pi * 6371.0088 + 1e-6
         assert km == pytest.approx(sphere[(k[1], k[0])])
+
+
+def test_long_outlines_are_followed_in_stretches(spark, root):
+    from chartwise.operators import geography
+    from chartwise.sources import tables
+
+    borders = geography.project_vertices(tables.borders(spark, root).where("seq % 5 != 3"))  # with gaps in the numbers
+    rows = borders.orderBy("country_code", "polygon", "ring", "seq").collect()
+    expected = sorted(
+        (a.country_code, a.polygon, a.ring, a.x, a.y, b.x, b.y)
+        for a, b in zip(rows, rows[1:], strict=False)
+        if (a.country_code, a.polygon, a.ring) == (b.country_code, b.polygon, b.ring)
+    )
+    for stretch in (4, 10_000):
+        assert sorted(map(tuple, geography.ring_edges(borders, stretch).collect())) == expected
