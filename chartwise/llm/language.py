@@ -132,8 +132,13 @@ class LanguageModel:
         return names, np.where(letters, 1 / (1 + np.exp(-2 * closest)), 0.0)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, held_out, lang_pred, score) per row of ``docs`` (doc_id, text, ...); NULL texts are ``und``."""
+def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """(doc_id, held_out, lang_pred, score) per row of ``docs`` (doc_id, text, ...), repeated rows included.
+
+    NULL texts are ``und`` with score 0, and so are all texts where there is no model.
+    """
+    if model is None:
+        return docs.select("doc_id", held_out().alias("held_out"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +151,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(predicted, "doc_id long, held_out boolean, lang_pred string, score double")
 
 
-def fit_language_model(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Fit on ``docs`` (doc_id, text, lang): at most ``per_language`` rows of each language, none held out."""
+def fit_language_model(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel | None:
+    """Fit on ``docs`` (doc_id, text, lang): at most ``per_language`` rows of each language, none held out.
+
+    Without any row to learn from there is no model.
+    """
     sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), per_language)
     if not len(sample):
-        raise ValueError("no document outside the held-out fifth has a text and a language")
+        return None
     return LanguageModel(np.vstack([frequencies(c) for c in sample["text"].chunks]), sample["label"].to_numpy())
 
 

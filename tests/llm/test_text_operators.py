@@ -191,3 +191,11 @@ def test_toxicity_of_held_out_documents_and_its_sentences(spark):
     for r in scored:
         for place in r.offending:
             assert "grubble" in r.text[place.start : place.start + place.length] or r.doc_id in wrong
+
+
+def test_without_labels_no_language_is_known(spark):
+    rows = [(1, "some text", None), (1, "some text", None), (2, None, "en"), (None, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_languages(docs, language.fit_language_model(docs)).collect()
+    assert [(r.doc_id, r.lang_pred, r.score) for r in found] == [(doc, "und", 0.0) for doc, _, _ in rows]
+    assert language.identify_languages(docs.where("false"), None).collect() == []
