@@ -33,3 +33,36 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
         "ในประเทศไทยมี", "who wrote the hamlet", "世界上有很多山", "name an ocean",
     ]
     assert leaks_of(spark, texts, items) == {(i, i) for i in range(4)}
+
+
+def fewest_edits(item: list[str], text: list[str]) -> int:
+    """Word edits that turn ``item`` into the most similar stretch of ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text):
+            row.append(min(above[j] + (word != other), above[j + 1] + 1, row[j] + 1))
+    return min(row)
+
+
+def test_leaks_equal_a_comparison_of_all_pairs(spark):
+    # Items of few different words, so that many come close to the limit of a fifth.
+    pick = random.Random(9)
+    vocabulary = [f"word{i}" for i in range(40)]
+    items = [pick.choices(vocabulary, k=pick.randint(1, 25)) for _ in range(60)]
+    texts = []
+    for _ in range(150):
+        words = list(pick.choice(items))
+        for _ in range(pick.randint(0, 6)):
+            words[pick.randrange(len(words))] = pick.choice(vocabulary)
+        texts.append(pick.choices(vocabulary, k=pick.randint(0, 15)) + words + pick.choices(vocabulary, k=pick.randint(0, 15)))
+    right = {(t, i) for t, text in enumerate(texts) for i, item in enumerate(items) if fewest_edits(item, text) <= len(item) // 5}
+    found = leaks_of(spark, [" ".join(t) for t in texts], [" ".join(i) for i in items])
+    assert found <= right and len(found) >= 0.99 * len(right)
+
+
+def test_nothing_leaks_from_an_empty_benchmark(spark):
+    docs = spark.createDataFrame([(1, "some text", "kept"), (2, None, None)], "doc_id long, text string, item_id string")
+    for items in ([], [(1, None), (None, "some text"), (3, "?!")]):
+        table = spark.createDataFrame(items, "item_id long, text string")
+        assert [r.leaks for r in decontamination.find_leaks(docs, table).collect()] == [[], []]
