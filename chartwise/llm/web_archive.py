@@ -12,17 +12,21 @@ import base64
 import gzip
 import hashlib
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwise.llm.storage import stored
 from chartwise.llm.tables import read_table
 from chartwise.session import run_dir
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-#: Records per archive file: a reader holds one file in memory.
-RECORDS = 2000
+#: Records per archive file: a reader holds one packed file in memory, and unpacks it in pieces of so many bytes.
+RECORDS, PIECE = 2000, 1 << 20
+#: Captures that one task merges.
+CAPTURES = 50_000
 INDEX = "archive string, url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 ORDER = ["url_key", "captured_at", "page_id"]
 
@@ -42,7 +46,8 @@ def write_archives(pages: DataFrame, path: str, shared_from: int = 0) -> None:
 
     NULL html is an empty payload. Payloads of at least ``shared_from`` bytes are
     stored once. A timestamp column ``fetched_at`` gives the time of capture; without
-    it, page ids count as seconds. A NULL url is written as an empty one.
+    it, page ids count as seconds. A NULL url is written as an empty one. Rows that
+    repeat a page id, or have none, get a record each; other columns are ignored.
     """
     time = "fetched_at" if "fetched_at" in pages.columns else "timestamp_seconds(coalesce(page_id, 0))"
     rows = pages.selectExpr("page_id", "regexp_replace(coalesce(url, ''), '[\\\\x00-\\\\x20]', '%20') AS url", "coalesce(html, '') AS html", f"date_format({time}, \"yyyy-MM-dd'T'HH:mm:ss'Z'\") AS time")
@@ -53,7 +58,7 @@ def write_archives(pages: DataFrame, path: str, shared_from: int = 0) -> None:
     head = "concat('HTTP/1.1 200 OK\\r\\nContent-Type: text/html; charset=utf-8\\r\\nContent-Length: ', bytes, '\\r\\n\\r\\n')"
     record = f"""concat(
         'WARC/1.1\\r\\nWARC-Type: ', if(response IS NULL, 'response', 'revisit'),
-        '\\r\\nWARC-Record-ID: <urn:page:', coalesce(page_id, ''), '>\\r\\nWARC-Date: ', time, '\\r\\nWARC-Target-URI: ', url,
+        '\\r\\nWARC-Record-ID: <urn:page:', coalesce(string(page_id), ''), '>\\r\\nWARC-Date: ', time, '\\r\\nWARC-Target-URI: ', url,
         '\\r\\nWARC-Payload-Digest: sha1:', {_base32("digest")},
         if(response IS NULL, '', concat('\\r\\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\\r\\nWARC-Refers-To: <urn:page:', response, '>')),
         '\\r\\nContent-Type: application/http; msgtype=response\\r\\nContent-Length: ', octet_length(head) + if(response IS NULL, bytes, 0),
@@ -75,20 +80,40 @@ def _page_number(record_id: str | None) -> int | None:
     return int(number) if number else None
 
 
-def read_records(archive: bytes) -> Iterator[dict[str, object]]:
-    """The records of one archive; a response's payload is measured, a revisit's taken from its headers."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in archive[at:end].decode().split("\r\n")[1:])
-        block = end + 4
-        at = block + int(fields["Content-Length"])
-        body = archive.index(b"\r\n\r\n", block) + 4
-        revisit = fields["WARC-Type"] == "revisit"
-        length = int(archive[block:body].rpartition(b"Content-Length: ")[2]) if revisit else at - body
-        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else base64.b32encode(hashlib.sha1(archive[body:at]).digest()).decode()
+def _fields(archive: BinaryIO) -> tuple[dict[str, str], int]:
+    """The header fields up to the next empty line, and the bytes that they take with it."""
+    fields, size = {}, 0
+    while line := archive.readline():
+        size += len(line)
+        if line == b"\r\n":
+            break
+        name, _, value = line.decode("utf-8", "replace").rstrip("\r\n").partition(":")
+        fields[name] = value.strip()
+    return fields, size
+
+
+def _payload_digest(archive: BinaryIO, length: int) -> str:
+    """The SHA-1 of the next ``length`` bytes, read piece by piece."""
+    digest = hashlib.sha1()
+    while length > 0 and (piece := archive.read(min(length, PIECE))):
+        digest.update(piece)
+        length -= len(piece)
+    if length:
+        raise EOFError("the archive ends within a record")
+    return base64.b32encode(digest.digest()).decode()
+
+
+def read_records(archive: BinaryIO) -> Iterator[dict[str, object]]:
+    """The records of one unpacked archive; a response's payload is measured, a revisit's taken from its headers."""
+    while archive.readline():  # the version
+        fields, _ = _fields(archive)
+        http, head = _fields(archive)
+        length = int(fields["Content-Length"]) - head
+        digest = _payload_digest(archive, length)
+        if fields["WARC-Type"] == "revisit":
+            length, digest = int(http["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
         yield {"url_key": url_key(fields.get("WARC-Target-URI", "")), "captured_at": fields["WARC-Date"], "page_id": _page_number(fields.get("WARC-Record-ID")), "payload_bytes": length, "payload_digest": digest, "record_type": fields["WARC-Type"], "refers_to": _page_number(fields.get("WARC-Refers-To"))}
-        at += 4
+        archive.read(4)
 
 
 def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +121,8 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, INDEX.split(", "))])
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
-            records = read_records(gzip.decompress(content.as_py()))  # one member, or one for each record
-            yield pa.RecordBatch.from_pylist([{"archive": path.as_py(), **r} for r in records], schema)
+            with gzip.open(pa.BufferReader(content.as_buffer())) as archive:  # one member, or one for each record
+                yield pa.RecordBatch.from_pylist([{"archive": path.as_py(), **r} for r in read_records(archive)], schema)
 
 
 def merge_runs(runs: Sequence[Sequence[tuple]]) -> Iterator[tuple]:
@@ -148,11 +173,16 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from table.take(pa.array([row for *_, row in merge_runs([*runs.values()])], pa.int64())).combine_chunks().to_batches()
 
 
-def capture_histories(spark: SparkSession, path: str) -> DataFrame:
-    """The index of all archives under ``path``, in the order of URL key, time and page id."""
+def capture_histories(spark: SparkSession, path: str, captures: int = CAPTURES) -> DataFrame:
+    """The index of all archives under ``path``, in the order of URL key, time and page id.
+
+    The index is written once and then cut into ranges of about ``captures`` rows,
+    so a merge never holds more, however many captures an address has. Repeated
+    rows are captures of their own; archives without records add nothing.
+    """
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    index = archives.mapInArrow(_indexed, INDEX)
-    ranges = index.repartitionByRange(*ORDER).sortWithinPartitions("archive", *ORDER)
+    index = stored(archives.mapInArrow(_indexed, INDEX), "capture-index")
+    ranges = index.repartitionByRange(1 + index.count() // captures, *ORDER).sortWithinPartitions("archive", *ORDER)
     return ranges.mapInArrow(_merged, INDEX)
 
 
