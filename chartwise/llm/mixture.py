@@ -63,7 +63,8 @@ def mix_sources(
     Adds ``size`` (words of the text; NULL text: 0), ``source_size``, ``target``
     (both of its source), ``taken`` (words taken, repeats counted) and
     ``positions`` (the training time in [0, 1] of each pass that takes words of
-    it; empty if none does). Input columns of these names are replaced. The mix
+    it; empty if none does). Input columns of these names are replaced, and those
+    named ``_source``, ``_rank``, ``_bucket``, ``_start``, ``_plan`` or ``_passes`` are dropped. The mix
     has ``share`` times the words of all documents. Every row is a document of
     its own, repeated ids included; a NULL source is a source.
     """

@@ -51,18 +51,18 @@ def longest_rule(rules: tuple[tuple[str, str, str], ...], host: Column, path: Co
     return F.coalesce(*fits, F.lit(None))
 
 
-def path_segments(path: Column) -> Column:
-    """The first segments of the path, with digits and long hexadecimal runs made wildcards."""
+def path_segments(path: Column, depth: int) -> Column:
+    """The first ``depth`` segments of the path, with digits and long hexadecimal runs made wildcards."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
     known = F.transform(parts, lambda s: F.regexp_replace(F.regexp_replace(s, "[0-9a-fA-F]{16,}", "*"), "[0-9]+", "*"))
-    deeper = F.when(F.size(known) > DEPTH, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
-    return F.concat(F.slice(known, 1, DEPTH), deeper)
+    deeper = F.when(F.size(known) > depth, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
+    return F.concat(F.slice(known, 1, depth), deeper)
 
 
-def path_templates(shapes: DataFrame) -> DataFrame:
+def path_templates(shapes: DataFrame, depth: int) -> DataFrame:
     """Add ``template`` to rows of distinct (host, segments, pages): variable segments become ``*``, level by level."""
     tree = shapes.withColumn("template", F.lit(""))
-    for level in range(DEPTH):
+    for level in range(depth):
         segment = F.get("segments", F.lit(level))
         children = tree.where(F.size("segments") > level).groupBy("host", "template", segment.alias("child")).agg(F.sum("pages").alias("pages"))
         variable = children.groupBy("host", "template").agg(
@@ -94,25 +94,27 @@ def merged_branches(templates: DataFrame) -> DataFrame:
     return last.select("host", "template", "branch.labelled", "branch.blocked")
 
 
-def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES, depth: int = DEPTH) -> DataFrame:
     """``pages`` (page_id, url, ...) with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
     Pages that a rule decides are the labelled ones that the templates learn
     from. If ``pages`` has a boolean column ``blocked``, its values label the
     pages that no rule decides. A url that is NULL or has no ``://`` has an empty
     host and path; a template without labelled pages is allowed unless nearly all
-    labelled pages are blocked. Input columns named like the new ones are replaced.
+    labelled pages are blocked. Templates tell paths apart down to ``depth`` segments.
+    Every row is judged, repeated ones too. Input columns named like the new ones are
+    replaced, and ``_rule``, ``_segments`` and ``_label`` are dropped.
     """
     host, path = host_and_path()
     named = pages.withColumns({"host": host, "path": path})
     known = F.col("blocked").cast("boolean") if "blocked" in pages.columns else F.lit(None).cast("boolean")
     ruled = named.withColumn("_rule", longest_rule(rules, F.col("host"), F.col("path"))).withColumns(
-        {"_segments": path_segments(F.col("path")), "_label": F.coalesce(F.col("_rule.verdict") == "block", known)}
+        {"_segments": path_segments(F.col("path"), depth), "_label": F.coalesce(F.col("_rule.verdict") == "block", known)}
     )
     shapes = ruled.groupBy("host", F.col("_segments").alias("segments")).agg(
         F.count("*").alias("pages"), F.count("_label").alias("labelled"), F.count_if("_label").alias("blocked")
     )
-    placed = stored(path_templates(stored(shapes, "url-shapes")), "url-templates")
+    placed = stored(path_templates(stored(shapes, "url-shapes"), depth), "url-templates")
     sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
     templates = placed.groupBy("host", "template").agg(*sums)
     total = templates.agg(*sums).select(F.try_divide("blocked", "labelled").alias("share"))
