@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 
 from chartwise.plans.landed_files import refresh_from_files
-from chartwise.sources.schemas import CHART_CSV_FIELDS
+from chartwise.sources.landing import read_entity_files, small_files
+from chartwise.sources.schemas import CHART_CSV_FIELDS, LANDED_ARTIST
 from chartwise.sources.versions import current_table
-from chartwise.streaming import landed_files
+from chartwise.streaming import landed_files, metadata_ingest
 
 RAW = ',,,"Note, made up",\nPosition,Track Name,Artist,Streams,URL\n'
 LINK = "https://open.music.example/track/"
@@ -75,3 +76,38 @@ def test_stream_follows_the_files(spark, folders):
     run()
     assert facts(landed_files.read_song_chart(spark, str(base / "out"))) == EXPECTED
     assert [r.file_name for r in landed_files.read_unreadable_files(spark, str(base / "out")).collect()] == [f"fr_{WEEK}.csv"]
+
+
+def test_small_files_share_the_tasks_that_look_them_up(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(8 * cores):
+        land(tmp_path, f"a{number}.json", json.dumps({"id": f"a{number}"}), 1)
+    paths = [str(path) for path in tmp_path.rglob("*.json")]
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "4")
+    spark.sparkContext.setJobGroup("look up small files", "")
+    try:
+        with small_files(spark):
+            found = read_entity_files(spark.read, paths, LANDED_ARTIST)
+        status = spark.sparkContext.statusTracker()
+        stages = [s for job in status.getJobIdsForGroup("look up small files") for s in status.getJobInfo(job).stageIds]
+        assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= 4 * cores
+        assert found.count() == len(paths)
+    finally:
+        spark.conf.set(threshold, before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_metadata_updates_are_read_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    updates = spark.range(20).selectExpr("CAST(id AS string) AS id", "id AS size").mapInArrow(counted, "id string, size long")
+    metadata_ingest.merge_by_key(spark, updates, str(tmp_path / "out"), str(tmp_path / "stage"), "id", lambda rows: rows.distinct(), 4)
+    assert read.value == 20
+    assert spark.read.parquet(str(tmp_path / "out" / "table")).count() == 20
